@@ -79,6 +79,12 @@ def is_positive_number(c: Column) -> Column:
     return F.coalesce(finite & (t.try_cast("double") > 0), F.lit(False))
 
 
+def is_negative_number(c: Column) -> Column:
+    """True when the trimmed text is a finite decimal number below 0."""
+    t, finite = _number(c)
+    return F.coalesce(finite & (t.try_cast("double") < 0), F.lit(False))
+
+
 def exact_number(c: Column) -> Column:
     """The trimmed number text as decimal(38,10), null when it does not fit."""
     return strip(c).try_cast("decimal(38,10)")

@@ -71,10 +71,8 @@ def rolling_7day_revenue(daily: DataFrame) -> DataFrame:
     window over all days), summed per target day and kept for days that have revenue.
     """
     spread = daily.select(
-        F.date_add("order_day", F.explode(F.sequence(F.lit(0), F.lit(6)))).alias("order_day"),
-        "daily_revenue",
-        "total_orders",
-    )
+        "order_day", "daily_revenue", "total_orders", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("k")
+    ).select(F.date_add("order_day", F.col("k")).alias("order_day"), "daily_revenue", "total_orders")
     sums = spread.groupBy("order_day").agg(
         F.sum("daily_revenue").cast("decimal(20,2)").alias("revenue_7d"),
         F.sum("total_orders").alias("orders_7d"),
