@@ -90,3 +90,25 @@ def pct(part: str, whole_: str, precision: int = 10) -> str:
         f"(CASE WHEN {whole_} > 0 THEN CAST(((20000 * CAST({part} AS HUGEINT) + {whole_}) // (2 * {whole_})) "
         f"AS DECIMAL(38,0)) / 100 END)::DECIMAL({precision},2)"
     )
+
+
+def with_clean(*names: str) -> str:
+    """A WITH clause naming the accepted-row reference queries: clean_users, clean_products,
+    clean_orders, clean_items, clean_events (and clean_events_files, with src_file)."""
+    from basketlane.operators import validation as V
+
+    sources = {
+        "clean_users": V.accepted_sql("users"),
+        "clean_products": V.accepted_sql("products"),
+        "clean_orders": V.accepted_sql("shop_orders"),
+        "clean_items": V.accepted_sql("order_items"),
+        "clean_events": V.accepted_sql("user_events"),
+        "clean_events_files": V.accepted_sql("user_events", extra="src_file, load_seq"),
+        "paid_lines": "SELECT i.* FROM clean_items i JOIN clean_orders o USING (order_id) WHERE o.status = 'paid'",
+        "daily": "SELECT CAST(order_date AS DATE) AS order_day, CAST(sum(total_amount) AS DECIMAL(20,2)) "
+        "AS daily_revenue, count(*) AS total_orders FROM clean_orders WHERE status = 'paid' GROUP BY 1",
+        "product_rev": "SELECT product_id, product_name, category, CAST(sum(quantity) AS BIGINT) AS total_units_sold, "
+        "CAST(sum(quantity * unit_price) AS DECIMAL(31,2)) AS total_revenue "
+        "FROM paid_lines JOIN clean_products USING (product_id) GROUP BY ALL",
+    }
+    return "WITH " + ", ".join(f"{n} AS ({sources[n]})" for n in names) + " "

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlane.functions import sql_rules as S
 from basketlane.functions.rules import percent
 
 STAGES = ["page_view", "add_to_cart", "purchase"]
@@ -221,3 +222,73 @@ def late_event_report(events_with_file: DataFrame) -> DataFrame:
             F.greatest(F.coalesce(F.max("lag"), F.lit(0)), F.lit(0)).cast("int").alias("max_days_late"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+_COUNTS = (
+    "SELECT count(*) FILTER (WHERE event_type = 'page_view') AS v, count(*) FILTER (WHERE event_type = 'add_to_cart') "
+    "AS c, count(*) FILTER (WHERE event_type = 'purchase') AS p FROM clean_events"
+)
+CONVERSION_FUNNEL_SQL = S.with_clean("clean_events") + (
+    f"SELECT 'page_view' AS stage, v AS count, CAST(100 AS DECIMAL(10,2)) AS conversion_rate_from_previous, "
+    f"{S.pct('v', 'v')} AS conversion_rate_from_start FROM ({_COUNTS}) UNION ALL "
+    f"SELECT 'add_to_cart', c, {S.pct('c', 'v')}, {S.pct('c', 'v')} FROM ({_COUNTS}) UNION ALL "
+    f"SELECT 'purchase', p, {S.pct('p', 'c')}, {S.pct('p', 'v')} FROM ({_COUNTS})"
+)
+FUNNEL_BY_DAY_SQL = S.with_clean("clean_events") + (
+    "SELECT CAST(event_timestamp AS DATE) AS event_day, count(*) FILTER (WHERE event_type = 'page_view') AS page_views, "
+    "count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_carts, "
+    "count(*) FILTER (WHERE event_type = 'purchase') AS purchases FROM clean_events GROUP BY 1"
+)
+_RETURNS = (
+    "SELECT CAST(u.signup_date AS DATE) AS signup_day, o.k AS day_offset, count(*) AS total_signups, "
+    "count(*) FILTER (WHERE EXISTS (SELECT 1 FROM clean_events e WHERE e.user_id = u.user_id "
+    "AND CAST(e.event_timestamp AS DATE) = CAST(u.signup_date AS DATE) + CAST(o.k AS INTEGER))) AS returned_users "
+    "FROM clean_users u, (SELECT unnest(generate_series({lo}, {hi})) AS k) o GROUP BY 1, 2"
+)
+RETENTION_D7_SQL = S.with_clean("clean_users", "clean_events") + (
+    "SELECT signup_day, total_signups, returned_users, "
+    + S.pct("returned_users", "total_signups", 5)
+    + f" AS retention_percentage FROM ({_RETURNS.format(lo=7, hi=7)})"
+)
+RETENTION_CURVE_SQL = S.with_clean("clean_users", "clean_events") + (
+    "SELECT signup_day, CAST(day_offset AS INT) AS day_offset, total_signups, returned_users, "
+    + S.pct("returned_users", "total_signups", 5)
+    + f" AS retention_percentage FROM ({_RETURNS.format(lo=1, hi=30)})"
+)
+ORDERED_USER_FUNNEL_SQL = S.with_clean("clean_events") + (
+    "SELECT * FROM (WITH v AS (SELECT user_id, min(event_timestamp) AS t0 FROM clean_events WHERE event_type = 'page_view' "
+    "AND user_id IS NOT NULL GROUP BY 1), c AS (SELECT e.user_id, min(e.event_timestamp) AS t1 FROM clean_events e "
+    "JOIN v USING (user_id) WHERE e.event_type = 'add_to_cart' AND e.event_timestamp >= v.t0 GROUP BY 1), "
+    "p AS (SELECT DISTINCT e.user_id FROM clean_events e JOIN c USING (user_id) WHERE e.event_type = 'purchase' "
+    "AND e.event_timestamp >= c.t1), n AS (SELECT (SELECT count(*) FROM v) AS nv, (SELECT count(*) FROM c) AS nc, "
+    "(SELECT count(*) FROM p) AS np) "
+    "SELECT 'page_view' AS stage, nv AS users, CAST(100 AS DECIMAL(5,2)) AS rate_from_previous FROM n UNION ALL "
+    f"SELECT 'add_to_cart', nc, {S.pct('nc', 'nv', 5)} FROM n UNION ALL "
+    f"SELECT 'purchase', np, {S.pct('np', 'nc', 5)} FROM n)"
+)
+PRODUCT_EVENT_CONVERSION_SQL = S.with_clean("clean_events") + (
+    f"SELECT product_id, views, carts, purchases, {S.pct('carts', 'views')} AS cart_rate, "
+    f"{S.pct('purchases', 'carts')} AS purchase_rate FROM (SELECT product_id, "
+    "count(*) FILTER (WHERE event_type = 'page_view') AS views, count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts, "
+    "count(*) FILTER (WHERE event_type = 'purchase') AS purchases FROM clean_events WHERE product_id IS NOT NULL GROUP BY 1)"
+)
+CART_ABANDONMENT_SQL = S.with_clean("clean_events") + (
+    f"SELECT product_id, carts, abandoned, {S.pct('abandoned', 'carts', 5)} AS abandonment_rate FROM ("
+    "SELECT product_id, count(*) AS carts, count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM clean_events p "
+    "WHERE p.event_type = 'purchase' AND p.user_id = c.user_id AND p.product_id = c.product_id "
+    "AND p.event_timestamp BETWEEN c.event_timestamp AND c.event_timestamp + INTERVAL 7 DAY)) AS abandoned "
+    "FROM clean_events c WHERE c.event_type = 'add_to_cart' AND c.product_id IS NOT NULL GROUP BY 1)"
+)
+USER_ACTIVITY_DAILY_SQL = S.with_clean("clean_events") + (
+    "SELECT user_id, CAST(event_timestamp AS DATE) AS event_day, count(*) AS events, "
+    "count(*) FILTER (WHERE event_type = 'page_view') AS page_views, count(*) FILTER (WHERE event_type = 'add_to_cart') "
+    "AS add_to_carts, count(*) FILTER (WHERE event_type = 'purchase') AS purchases, "
+    "count(DISTINCT product_id) AS distinct_products FROM clean_events GROUP BY 1, 2"
+)
+LATE_EVENT_REPORT_SQL = S.with_clean("clean_events_files") + (
+    "SELECT src_file, count(*) AS events, count(*) FILTER (WHERE lag > 1) AS late_events, "
+    "CAST(greatest(max(lag), 0) AS INT) AS max_days_late FROM (SELECT src_file, date_diff('day', "
+    "CAST(event_timestamp AS DATE), CAST(strptime(regexp_extract(src_file, '_(\\d{8})_', 1), '%Y%m%d') AS DATE)) AS lag "
+    "FROM clean_events_files) GROUP BY 1"
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlane.functions import sql_rules as S
 from basketlane.functions.rules import percent
 from basketlane.operators.revenue import paid
 
@@ -91,3 +92,41 @@ def signup_cohort_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"),
         F.sum("amount").cast("decimal(20,2)").alias("revenue"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+_PAID = "(SELECT * FROM clean_orders WHERE status = 'paid' AND user_id IS NOT NULL)"
+_ULV = (
+    f"SELECT user_id, count(*) AS paid_orders, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue, "
+    f"min(order_date) AS first_order_at, max(order_date) AS last_order_at FROM {_PAID} GROUP BY user_id"
+)
+USER_LIFETIME_VALUE_SQL = S.with_clean("clean_orders") + _ULV
+TOP_USERS_BY_REVENUE_SQL = S.with_clean("clean_orders") + (
+    f"SELECT CAST(rank AS INT) AS rank, user_id, revenue, paid_orders FROM (SELECT *, row_number() OVER "
+    f"(ORDER BY revenue DESC, user_id) AS rank FROM ({_ULV})) WHERE rank <= 10"
+)
+FIRST_PURCHASE_LATENCY_SQL = S.with_clean("clean_orders", "clean_users") + (
+    f"SELECT user_id, signup_date, first_paid_at, CAST(date_diff('day', CAST(signup_date AS DATE), "
+    f"CAST(first_paid_at AS DATE)) AS INT) AS days_to_first_purchase FROM clean_users "
+    f"JOIN (SELECT user_id, min(order_date) AS first_paid_at FROM {_PAID} GROUP BY user_id) USING (user_id)"
+)
+REPEAT_PURCHASE_RATE_SQL = S.with_clean("clean_orders", "clean_users") + (
+    "SELECT month, users, buyers, repeat_buyers, " + S.pct("repeat_buyers", "buyers", 5) + " AS repeat_rate FROM ("
+    "SELECT CAST(date_trunc('month', signup_date) AS DATE) AS month, count(*) AS users, "
+    "count(*) FILTER (WHERE n >= 1) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers "
+    f"FROM clean_users LEFT JOIN (SELECT user_id, count(*) AS n FROM {_PAID} GROUP BY user_id) USING (user_id) "
+    "GROUP BY 1)"
+)
+NEW_VS_RETURNING_BUYERS_SQL = S.with_clean("clean_orders") + (
+    f"SELECT order_day, count(DISTINCT user_id) FILTER (WHERE order_day = first_day) AS new_buyers, "
+    f"count(DISTINCT user_id) FILTER (WHERE order_day <> first_day) AS returning_buyers FROM ("
+    f"SELECT user_id, CAST(order_date AS DATE) AS order_day, min(CAST(order_date AS DATE)) OVER "
+    f"(PARTITION BY user_id) AS first_day FROM {_PAID}) GROUP BY order_day"
+)
+SIGNUP_COHORT_REVENUE_SQL = S.with_clean("clean_orders", "clean_users") + (
+    "SELECT CAST(date_trunc('month', u.signup_date) AS DATE) AS cohort_month, "
+    "CAST((year(o.order_date) * 12 + month(o.order_date)) - (year(u.signup_date) * 12 + month(u.signup_date)) AS INT) "
+    "AS months_since, count(*) AS orders, count(DISTINCT user_id) AS buyers, "
+    f"CAST(sum(o.total_amount) AS DECIMAL(20,2)) AS revenue FROM {_PAID} o JOIN clean_users u USING (user_id) "
+    "GROUP BY 1, 2"
+)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlane.functions import sql_rules as S
+
 ITEM_TYPE = (
     "struct<product_id:bigint,product_name:string,quantity:int,"
     "unit_price:decimal(10,2),subtotal:decimal(21,2)>"
@@ -122,3 +124,11 @@ def revenue_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
             (F.col("total_amount") - F.col("items_total")).alias("difference"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+REVENUE_RECONCILIATION_SQL = S.with_clean("clean_orders", "clean_items") + (
+    "SELECT order_id, status, total_amount, items_total, CAST(total_amount - items_total AS DECIMAL(32,2)) AS difference "
+    "FROM clean_orders JOIN (SELECT order_id, CAST(sum(quantity * unit_price) AS DECIMAL(31,2)) AS items_total "
+    "FROM clean_items GROUP BY order_id) USING (order_id) WHERE total_amount <> items_total"
+)

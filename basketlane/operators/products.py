@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlane.functions import sql_rules as S
 from basketlane.operators.revenue import paid
 
 
@@ -117,3 +118,32 @@ def product_price_drift(items: DataFrame, products: DataFrame) -> DataFrame:
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+_PR = S.with_clean("clean_orders", "clean_items", "clean_products", "paid_lines", "product_rev")
+PRODUCT_REVENUE_SQL = _PR + "SELECT * FROM product_rev"
+TOP_PRODUCTS_SQL = _PR + (
+    "SELECT CAST(rank AS INT) AS rank, product_id, product_name, category, total_units_sold, total_revenue FROM ("
+    "SELECT *, row_number() OVER (ORDER BY total_revenue DESC, product_id) AS rank FROM product_rev) WHERE rank <= 5"
+)
+TOP_PRODUCTS_RECENT_SQL = S.with_clean("clean_orders", "clean_items", "clean_products") + (
+    "SELECT product_id, product_name, CAST(sum(quantity) AS BIGINT) AS total_units_sold, "
+    "CAST(sum(quantity * unit_price) AS DECIMAL(31,2)) AS total_revenue "
+    "FROM clean_items i JOIN clean_orders o USING (order_id) JOIN clean_products USING (product_id) "
+    "WHERE o.status = 'paid' AND o.order_date >= (SELECT max(order_date) FROM clean_orders) - INTERVAL 7 DAY "
+    "GROUP BY ALL ORDER BY total_revenue DESC, product_id LIMIT 5"
+)
+CATEGORY_REVENUE_SQL = _PR + (
+    "SELECT category, count(*) AS products_sold, CAST(sum(total_units_sold) AS BIGINT) AS total_units_sold, "
+    "CAST(sum(total_revenue) AS DECIMAL(31,2)) AS total_revenue FROM product_rev GROUP BY category"
+)
+TOP_PRODUCTS_BY_CATEGORY_SQL = _PR + (
+    "SELECT category, CAST(rank AS INT) AS rank, product_id, total_revenue FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY category ORDER BY total_revenue DESC, product_id) AS rank FROM product_rev) WHERE rank <= 3"
+)
+PRODUCT_PRICE_DRIFT_SQL = S.with_clean("clean_items", "clean_products") + (
+    "SELECT product_id, price, count(*) AS lines, count(*) FILTER (WHERE unit_price <> price) AS off_price_lines, "
+    "min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price "
+    "FROM clean_items JOIN clean_products USING (product_id) GROUP BY product_id, price"
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlane.functions import rules as R
+from basketlane.functions import sql_rules as S
 
 
 class QualityCheckFailed(RuntimeError):
@@ -59,3 +60,17 @@ def enforce(report: DataFrame) -> list[tuple[str, int, bool]]:
     if failed:
         raise QualityCheckFailed("data-quality checks failed: " + ", ".join(failed))
     return rows
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+DQ_REPORT_SQL = (
+    "SELECT 'users_not_empty' AS check_name, count(*) AS observed, count(*) > 0 AS passed FROM users UNION ALL "
+    "SELECT 'products_not_empty', count(*), count(*) > 0 FROM products UNION ALL "
+    "SELECT 'no_negative_amounts', count(*), count(*) = 0 FROM shop_orders WHERE "
+    f"regexp_matches({S.strip('total_amount')}, '{S.NUMBER_PATTERN}') AND isfinite(try_cast({S.strip('total_amount')} AS DOUBLE)) "
+    f"AND try_cast({S.strip('total_amount')} AS DOUBLE) < 0 UNION ALL "
+    "SELECT 'valid_event_types', count(*), count(*) = 0 FROM user_events WHERE event_type IS NOT NULL AND "
+    "event_type NOT IN ('page_view', 'add_to_cart', 'purchase') UNION ALL "
+    "SELECT 'no_orphan_items', count(*), count(*) = 0 FROM order_items i WHERE NOT EXISTS "
+    "(SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)"
+)

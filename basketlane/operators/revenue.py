@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlane.functions import sql_rules as S
+
 
 def paid(orders: DataFrame) -> DataFrame:
     """Accepted orders whose status is exactly 'paid'."""
@@ -100,3 +102,30 @@ def order_status_daily(orders: DataFrame) -> DataFrame:
     return orders.groupBy(F.to_date("order_date").alias("order_day"), "status").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, for tests.
+DAILY_REVENUE_SQL = S.with_clean("clean_orders", "daily") + "SELECT * FROM daily"
+DAILY_REVENUE_RANGE_SQL = (
+    S.with_clean("clean_orders", "daily") + "SELECT * FROM daily WHERE order_day BETWEEN '2024-01-01' AND '2024-06-30'"
+)
+REVENUE_SUMMARY_SQL = S.with_clean("clean_orders", "daily") + (
+    "SELECT count(*) AS revenue_days, CAST(coalesce(sum(daily_revenue), 0) AS DECIMAL(30,2)) AS total_revenue FROM daily"
+)
+MONTHLY_REVENUE_SQL = S.with_clean("clean_orders") + (
+    "SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue, "
+    "count(*) AS orders, count(DISTINCT user_id) AS buyers FROM clean_orders WHERE status = 'paid' GROUP BY 1"
+)
+ROLLING_7DAY_REVENUE_SQL = S.with_clean("clean_orders", "daily") + (
+    "SELECT a.order_day, a.daily_revenue, CAST(sum(b.daily_revenue) AS DECIMAL(20,2)) AS revenue_7d, "
+    "CAST(sum(b.total_orders) AS BIGINT) AS orders_7d FROM daily a JOIN daily b "
+    "ON b.order_day BETWEEN a.order_day - 6 AND a.order_day GROUP BY a.order_day, a.daily_revenue"
+)
+AVERAGE_ORDER_VALUE_DAILY_SQL = S.with_clean("clean_orders") + (
+    "SELECT CAST(order_date AS DATE) AS order_day, count(*) AS paid_orders, CAST(avg(total_amount) AS DOUBLE) "
+    "AS avg_order_value, max(total_amount) AS max_order_value FROM clean_orders WHERE status = 'paid' GROUP BY 1"
+)
+ORDER_STATUS_DAILY_SQL = S.with_clean("clean_orders") + (
+    "SELECT CAST(order_date AS DATE) AS order_day, status, count(*) AS orders, "
+    "CAST(sum(total_amount) AS DECIMAL(20,2)) AS amount FROM clean_orders GROUP BY 1, 2"
+)

@@ -346,10 +346,11 @@ def report_sql(table: str) -> str:
     )
 
 
-def accepted_sql(table: str) -> str:
-    """Reference SQL of the accepted rows of a raw load table, typed as stored."""
+def accepted_sql(table: str, extra: str = "") -> str:
+    """Reference SQL of the accepted rows of a raw load table, typed as stored (plus ``extra``)."""
     _, _, typed = _SQL_SPECS[table]
-    return f"SELECT {typed} FROM ({_annotated_sql(table)}) WHERE validation_errors IS NULL"
+    cols = f"{typed}, {extra}" if extra else typed
+    return f"SELECT {cols} FROM ({_annotated_sql(table)}) WHERE validation_errors IS NULL"
 
 
 def rejected_sql(table: str) -> str:
@@ -377,3 +378,8 @@ REJECT_REASON_COUNTS_SQL = (
     "SELECT table_name, unnest(string_split(validation_errors, '; ')) AS message "
     f"FROM ({QUARANTINED_ROWS_SQL})) GROUP BY ALL"
 )
+
+
+def accepted_raw_sql(table: str) -> str:
+    """Reference SQL of the accepted rows of a raw load table, as raw text."""
+    return f"SELECT * FROM ({_annotated_sql(table)}) WHERE validation_errors IS NULL"
