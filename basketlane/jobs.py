@@ -10,7 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlane.operators import approx, behaviour, customers, identity, integrity, orders, products, quality, revenue
+from basketlane.operators import (
+    approx,
+    behaviour,
+    customers,
+    feeds,
+    identity,
+    intake,
+    integrity,
+    orders,
+    products,
+    quality,
+    revenue,
+)
 from basketlane.operators import validation as V
 from basketlane.sources.raw import raw_table
 
@@ -298,3 +310,83 @@ def approx_product_viewers(spark: SparkSession, root: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 of paid order totals per month."""
     return approx.approx_order_value_quantiles(clean(spark, root, "shop_orders"))
+
+
+# --- event intake ---------------------------------------------------------------------------
+
+
+def event_batch_bodies(spark: SparkSession, root: str) -> DataFrame:
+    """Per posted batch: is the body a non-empty JSON array of events."""
+    return intake.event_batch_bodies(raw(spark, root, "event_batches"))
+
+
+def validate_event_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Per element of each accepted batch: the intake's verdict and messages."""
+    return intake.validate_event_payloads(raw(spark, root, "event_batches"))
+
+
+def event_batch_ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per distinct batch: the intake's answer (no writes)."""
+    return intake.event_batch_ingest(
+        raw(spark, root, "event_batches"), clean(spark, root, "users"), clean(spark, root, "products")
+    )
+
+
+def event_batch_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The intake's reject records."""
+    return intake.event_batch_rejects(
+        raw(spark, root, "event_batches"), clean(spark, root, "users"), clean(spark, root, "products")
+    )
+
+
+def ingested_event_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The events the intake appends, numbered after the accepted stored events."""
+    return intake.ingested_event_rows(
+        raw(spark, root, "event_batches"),
+        clean(spark, root, "users"),
+        clean(spark, root, "products"),
+        clean(spark, root, "user_events"),
+    )
+
+
+# --- feed files -----------------------------------------------------------------------------
+
+
+def feed_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed file: records, valid records, site and error flag."""
+    return feeds.feed_totals(raw(spark, root, "feed_files"))
+
+
+def feed_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid transaction record of the feed files."""
+    return feeds.feed_transactions(raw(spark, root, "feed_files"))
+
+
+def feed_intake(spark: SparkSession, root: str, reverse: bool = False) -> DataFrame:
+    """Feed files still waiting for processing, in name order."""
+    return feeds.feed_intake(raw(spark, root, "feed_files"), raw(spark, root, "feed_jobs"), reverse)
+
+
+def feed_stopped_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that stopped before finishing and the run that completed the file later."""
+    return feeds.feed_stopped_runs(raw(spark, root, "feed_jobs"))
+
+
+def feed_site_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per store site: files, records, valid records, failed files and amount."""
+    return feeds.feed_site_summary(raw(spark, root, "feed_files"))
+
+
+def feed_duplicate_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids reported by more than one valid record."""
+    return feeds.feed_duplicate_transactions(feeds.feed_transactions(raw(spark, root, "feed_files")))
+
+
+def feed_file_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed file: latest run, status, destination and counts (no writes)."""
+    return feeds.feed_file_processing(raw(spark, root, "feed_files"), raw(spark, root, "feed_jobs"))
+
+
+def feed_job_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Audit records of the completed latest runs."""
+    return feeds.feed_job_audit(raw(spark, root, "feed_files"), raw(spark, root, "feed_jobs"))
