@@ -24,6 +24,9 @@ from basketlane.operators import (
     revenue,
 )
 from basketlane.operators import validation as V
+from basketlane.plans import feed_runs, intake_runs, loads, refresh
+from basketlane.plans.store import TableStore
+from basketlane.session import new_run_dir
 from basketlane.sources.raw import raw_table
 
 LOAD_TABLES = ["users", "products", "shop_orders", "order_items", "user_events"]
@@ -390,3 +393,90 @@ def feed_file_status(spark: SparkSession, root: str) -> DataFrame:
 def feed_job_audit(spark: SparkSession, root: str) -> DataFrame:
     """Audit records of the completed latest runs."""
     return feeds.feed_job_audit(raw(spark, root, "feed_files"), raw(spark, root, "feed_jobs"))
+
+
+# --- jobs that write ------------------------------------------------------------------------
+
+
+def _out(spark: SparkSession, job: str, out: str | None) -> str:
+    return out or new_run_dir(spark, job)
+
+
+def _load(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
+    return loads.load_one(spark, raw(spark, root, table), table, _out(spark, f"load_{table}", out))
+
+
+def load_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantines rejected users, appends accepted ones all or none; returns accepted rows."""
+    return _load(spark, root, "users", out)
+
+
+def load_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantines rejected products, appends accepted ones all or none; returns accepted rows."""
+    return _load(spark, root, "products", out)
+
+
+def load_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantines rejected orders, appends accepted ones all or none; returns accepted rows."""
+    return _load(spark, root, "shop_orders", out)
+
+
+def load_order_items(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantines rejected order lines, appends accepted ones all or none; returns accepted rows."""
+    return _load(spark, root, "order_items", out)
+
+
+def load_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantines rejected events, appends accepted ones all or none; returns accepted rows."""
+    return _load(spark, root, "user_events", out)
+
+
+def quarantined_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes every table's quarantine CSV folders and returns the rejected rows."""
+    tables = raw_load_tables(spark, root)
+    loads.quarantine_all(tables, f"{_out(spark, 'quarantine', out)}/quarantine")
+    return V.quarantine_rows(tables)
+
+
+def validated_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validates, quarantines and appends the five tables in foreign-key order; per-table report."""
+    return loads.validated_load(spark, raw_load_tables(spark, root), _out(spark, "validated_load", out))
+
+
+def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Reload, views, checks and export, each only after the previous step succeeded."""
+    return refresh.daily_refresh(spark, raw_load_tables(spark, root), _out(spark, "daily_refresh", out))
+
+
+def export_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Writes daily_revenue.csv (oldest day first) and returns the exported rows."""
+    daily = revenue.daily_revenue(clean(spark, root, "shop_orders"))
+    refresh.export_daily_revenue(spark, daily, _out(spark, "export_daily_revenue", out))
+    return daily
+
+
+def cascade_delete_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stores the accepted orders and lines, deletes the cancelled orders with their lines, and
+    returns the remaining stored lines."""
+    store = TableStore(spark, f"{_out(spark, 'cascade_delete_orders', out)}/tables")
+    if not store.exists("orders"):
+        store.append("orders", clean(spark, root, "shop_orders"))
+        store.append("order_items", clean(spark, root, "order_items"))
+    return refresh.cascade_delete_orders(spark, store)
+
+
+def event_batch_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingests the posted batches once each into stored events, rejects and answers; returns the
+    answers of every batch."""
+    store = intake_runs.intake_store(spark, f"{_out(spark, 'event_batch_ingest', out)}/tables")
+    if not store.exists("events"):
+        store.append("events", clean(spark, root, "user_events"))
+    intake_runs.ingest(spark, raw(spark, root, "event_batches"), clean(spark, root, "users"), clean(spark, root, "products"), store)
+    return store.read("intake_answers")
+
+
+def feed_file_processing(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Audits and routes completed feed files once each; returns every file's status."""
+    return feed_runs.process_feeds(
+        spark, raw(spark, root, "feed_files"), raw(spark, root, "feed_jobs"), _out(spark, "feed_file_processing", out)
+    )
