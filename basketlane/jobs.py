@@ -28,6 +28,7 @@ from basketlane.plans import feed_runs, intake_runs, loads, refresh
 from basketlane.plans.store import TableStore
 from basketlane.session import new_run_dir
 from basketlane.sources.raw import raw_table
+from basketlane.streaming import streams
 
 LOAD_TABLES = ["users", "products", "shop_orders", "order_items", "user_events"]
 
@@ -480,3 +481,38 @@ def feed_file_processing(spark: SparkSession, root: str, out: str | None = None)
     return feed_runs.process_feeds(
         spark, raw(spark, root, "feed_files"), raw(spark, root, "feed_jobs"), _out(spark, "feed_file_processing", out)
     )
+
+
+# --- streams --------------------------------------------------------------------------------
+
+
+def daily_revenue_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Daily paid revenue kept current over the order files read as a stream."""
+    return streams.daily_revenue_stream(spark, root, _out(spark, "daily_revenue_stream", out))
+
+
+def conversion_funnel_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The funnel kept current over the event files read as a stream."""
+    return streams.conversion_funnel_stream(spark, root, _out(spark, "conversion_funnel_stream", out))
+
+
+def validate_events_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Behaviour events validated and quarantined as event files arrive."""
+    return streams.validate_events_stream(spark, root, _out(spark, "validate_events_stream", out))
+
+
+def event_batch_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The event intake as a stream over arriving batches."""
+    return streams.event_batch_ingest_stream(
+        spark,
+        root,
+        clean(spark, root, "users"),
+        clean(spark, root, "products"),
+        clean(spark, root, "user_events"),
+        _out(spark, "event_batch_ingest_stream", out),
+    )
+
+
+def feed_file_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Feed-file processing as a stream over arriving files."""
+    return streams.feed_file_stream(spark, root, raw(spark, root, "feed_jobs"), _out(spark, "feed_file_stream", out))

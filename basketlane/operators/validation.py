@@ -155,13 +155,24 @@ SPECS: dict[str, LoadSpec] = {
 }
 
 
-def annotate(raw: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Every raw row with ``validation_errors`` (null when none) and ``is_valid``."""
+def annotate(raw: DataFrame, spec: LoadSpec, seen: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Every raw row with ``validation_errors`` (null when none) and ``is_valid``.
+
+    ``seen`` optionally maps a unique column to key values held by rows loaded before ``raw``
+    (earlier micro-batches of a stream); a row holding such a value is a repeat too.
+    """
     df = raw
     checks: list[tuple[Column, str]] = []
     for i, (column, message) in enumerate(spec.unique):
         flag = f"__repeat_{i}"
         df = flag_repeats(df, column, flag)
+        if seen and column in seen:
+            prior = seen[column].select(F.col(column).alias("__seen_k")).distinct().withColumn("__seen", F.lit(True))
+            df = (
+                df.join(prior, F.col(column) == F.col("__seen_k"), "left")
+                .withColumn(flag, F.col(flag) | F.col("__seen").isNotNull())
+                .drop("__seen_k", "__seen")
+            )
         checks.append((~F.col(flag), message))
     errors = R.error_list(checks + spec.rules())
     out = df.withColumn("validation_errors", R.joined_errors(errors))
