@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlane.session import shared_dir
+
 
 def number_rows(df: DataFrame, order: list[str | Column], name: str, start: Column | int = 0) -> DataFrame:
     """Adds ``name`` = start + 1, start + 2, ... following ``order``, which must be a total order."""
+    shared_dir(df.sparkSession)
     tagged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

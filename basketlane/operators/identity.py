@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlane.session import shared_dir
+
 from basketlane.functions.rules import strip
 
 
@@ -24,6 +26,7 @@ def email_links(users: DataFrame) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """(user_id, label): the smallest user id connected to each user through shared emails."""
+    shared_dir(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.groupBy("user_id").agg(F.min("user_id").alias("label")).checkpoint()
     while True:

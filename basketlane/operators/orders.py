@@ -132,3 +132,6 @@ REVENUE_RECONCILIATION_SQL = S.with_clean("clean_orders", "clean_items") + (
     "FROM clean_orders JOIN (SELECT order_id, CAST(sum(quantity * unit_price) AS DECIMAL(31,2)) AS items_total "
     "FROM clean_items GROUP BY order_id) USING (order_id) WHERE total_amount <> items_total"
 )
+CASCADE_DELETE_ORDERS_SQL = S.with_clean("clean_orders", "clean_items") + (
+    "SELECT * FROM clean_items WHERE order_id NOT IN (SELECT order_id FROM clean_orders WHERE status = 'cancelled')"
+)

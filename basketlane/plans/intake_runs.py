@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlane.session import shared_dir
+
 from basketlane.functions.numbering import number_rows
 from basketlane.operators import intake
 from basketlane.plans.store import TableStore
@@ -30,6 +32,7 @@ def ingest(
     spark: SparkSession, batches: DataFrame, users: DataFrame, products: DataFrame, store: TableStore
 ) -> DataFrame:
     """Ingests the batches not answered before; returns the answers of this run."""
+    shared_dir(spark)
     answered = store.read("intake_answers").select("batch_id")
     fresh = batches.join(answered, "batch_id", "left_anti")
     report, events, elems = intake.judged_batches(fresh, users, products)

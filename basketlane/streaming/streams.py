@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlane.session import shared_dir
+
 from basketlane.functions.numbering import number_rows
 from basketlane.operators import behaviour, feeds, intake, revenue
 from basketlane.operators.validation import SPECS, LoadSpec, annotate
@@ -97,6 +99,7 @@ def event_batch_ingest_stream(
     A batch id answered in an earlier micro-batch is ignored; new events are numbered after the
     stored events and the events ingested by earlier micro-batches, so ids stay gap-free.
     """
+    shared_dir(spark)
     state = BatchState(spark, f"{folder}/state")
     base = stored_events.select(F.coalesce(F.max("event_id"), F.lit(0)).alias("m")).first()["m"]
 
