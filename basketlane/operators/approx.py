@@ -1,7 +1,10 @@
 """Approximate distinct counts and quantiles with mergeable sketches.
 
-HyperLogLog++ registers and quantile summaries are combined map-side and merged after the
-shuffle, so memory per group is fixed however many rows or distinct values a group holds.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``): small groups are kept
+as exact coupon lists and large ones as HLL registers, so every group, small or large, stays
+within a few tenths of a percent. Quantiles use Spark's mergeable quantile summaries. Both are
+combined map-side and merged after the shuffle, so memory per group is fixed however many rows
+or distinct values a group holds, and sketches can be stored and unioned for rollups.
 """
 
 from __future__ import annotations
@@ -11,25 +14,27 @@ from pyspark.sql import functions as F
 
 from basketlane.operators.revenue import paid
 
-# Relative standard deviation of the distinct-count sketches: a 5% bound is 5 deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: relative standard error about 0.8%, so 5% is six errors away.
+HLL_LG_K = 14
 # Rank accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct_estimate(c: str, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_daily_active_users(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per event day: estimated distinct users with an event (null user ids are not users)."""
     return events.groupBy(F.to_date("event_timestamp").alias("event_day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est")
+        _distinct_estimate("user_id", lg_k).alias("active_users_est")
     )
 
 
-def approx_product_viewers(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_product_viewers(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per viewed product: estimated distinct users with a page_view of it."""
     views = events.where((F.col("event_type") == "page_view") & F.col("product_id").isNotNull())
-    return views.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_est")
-    )
+    return views.groupBy("product_id").agg(_distinct_estimate("user_id", lg_k).alias("viewers_est"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
