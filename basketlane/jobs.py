@@ -18,6 +18,7 @@ from basketlane.operators import (
     identity,
     intake,
     integrity,
+    modeling,
     orders,
     products,
     quality,
@@ -516,3 +517,23 @@ def event_batch_ingest_stream(spark: SparkSession, root: str, out: str | None =
 def feed_file_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Feed-file processing as a stream over arriving files."""
     return streams.feed_file_stream(spark, root, raw(spark, root, "feed_jobs"), _out(spark, "feed_file_stream", out))
+
+
+# --- models ---------------------------------------------------------------------------------
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: the modelled chance of a purchase event in the next seven days."""
+    return modeling.purchase_propensity(
+        clean(spark, root, "users"), clean(spark, root, "user_events"), clean(spark, root, "shop_orders")
+    )
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: products recommended from co-viewed and co-purchased products."""
+    return modeling.product_recommendations(
+        clean(spark, root, "user_events"),
+        clean(spark, root, "order_items"),
+        clean(spark, root, "shop_orders"),
+        clean(spark, root, "products"),
+    )
