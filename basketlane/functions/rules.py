@@ -19,13 +19,14 @@ EVENT_TYPES = ["page_view", "add_to_cart", "purchase"]
 
 # ISO local date-time after 'Z' has become '+00:00': a date, optionally followed by 'T' or one
 # space and HH, HH:mm, HH:mm:ss or HH:mm:ss with 3 or 6 fraction digits, optionally followed by
-# an offset +HH:mm / -HH:mm. Groups: 1 date, 2 hour, 3 minute, 4 second, 5 fraction,
-# 6 offset hour, 7 offset minute.
+# an offset +HH:mm / -HH:mm (hours 00-23, minutes 00-59).
 _TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(\.\d{3}|\.\d{6})?)?)?"
-    r"(?:[+-](\d{2}):(\d{2}))?)?$"
+    r"^\d{4}-\d{2}-\d{2}"
+    r"(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d{3}|\.\d{6})?)?)?"
+    r"(?:[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?$"
 )
+# The offset at the end of a timestamp text that matched the pattern.
+_OFFSET_SUFFIX = r"[+-]\d{2}:\d{2}$"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 _NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # Whitespace at either end of a text, as stripped before reading a number or a feed value.
@@ -44,14 +45,11 @@ def local_timestamp(c: Column) -> Column:
 
     A 'Z' or numeric offset is dropped, not applied; a date alone is midnight; missing minutes
     and seconds are 0; 3 or 6 fraction digits are kept. Impossible dates such as 30 February
-    and hours past 23 give null.
+    and hours past 23 give null. One pattern match, one replacement and one cast per value.
     """
     t = F.regexp_replace(c, "Z", "+00:00")
-    part = [F.regexp_extract(t, _TIMESTAMP_PATTERN, i) for i in range(8)]
-    hour, minute, second = (F.when(p == "", F.lit("00")).otherwise(p) for p in part[2:5])
-    text = F.concat(part[1], F.lit(" "), hour, F.lit(":"), minute, F.lit(":"), second, part[5])
-    offset_ok = (part[6] == "") | ((part[6].cast("int") <= 23) & (part[7].cast("int") <= 59))
-    return F.when(t.rlike(_TIMESTAMP_PATTERN) & offset_ok, text.try_cast("timestamp_ntz"))
+    local = F.regexp_replace(t, _OFFSET_SUFFIX, "")
+    return F.when(t.rlike(_TIMESTAMP_PATTERN), local.try_cast("timestamp_ntz"))
 
 
 def is_timestamp(c: Column) -> Column:

@@ -137,14 +137,20 @@ def typed_events(valid: DataFrame) -> DataFrame:
     )
 
 
-def judged_batches(batches: DataFrame, users: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def judged_batches(
+    batches: DataFrame, users: DataFrame, products: DataFrame, keep: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(report, valid events, judged elements) of the intake over ``batches``.
 
     ``users`` and ``products`` are the accepted (stored) rows whose ids events may reference.
+    With ``keep`` the judged elements are persisted, so that a caller writing several outputs
+    judges each element once; the caller unpersists them.
     """
     parsed = parsed_batches(batches)
     bodies = body_verdicts(parsed)
     elems = elements(parsed)
+    if keep:
+        elems = elems.persist()
     valid = typed_events(elems.where(F.size("errors") == 0))
     known_users = users.select(F.col("user_id").alias("__uid"), F.lit(True).alias("__user_ok")).distinct()
     known_products = products.select(F.col("product_id").alias("__pid"), F.lit(True).alias("__product_ok")).distinct()

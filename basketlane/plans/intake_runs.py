@@ -35,7 +35,7 @@ def ingest(
     shared_dir(spark)
     answered = store.read("intake_answers").select("batch_id")
     fresh = batches.join(answered, "batch_id", "left_anti")
-    report, events, elems = intake.judged_batches(fresh, users, products)
+    report, events, elems = intake.judged_batches(fresh, users, products, keep=True)
     report = report.checkpoint()
     kept_ids = report.where(F.col("http_status").isin(201, 207)).select("batch_id")
     top = store.read("events").select(F.coalesce(F.max("event_id"), F.lit(0)).alias("m")).first()["m"]
@@ -47,4 +47,5 @@ def ingest(
     store.append("events", numbered.select(*EVENT_COLUMNS))
     store.append("intake_rejects", rejects)
     store.append("intake_answers", report)
+    elems.unpersist()
     return report

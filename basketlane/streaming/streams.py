@@ -106,7 +106,7 @@ def event_batch_ingest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         answered = state.read("answers", ANSWER_SCHEMA, before=batch_id).select("batch_id")
         fresh = batch.join(answered, "batch_id", "left_anti")
-        report, events, elems = intake.judged_batches(fresh, users, products)
+        report, events, elems = intake.judged_batches(fresh, users, products, keep=True)
         report = report.checkpoint()
         kept_ids = report.where(F.col("http_status").isin(201, 207)).select("batch_id")
         earlier = state.read("events", EVENT_SCHEMA, before=batch_id)
@@ -119,6 +119,7 @@ def event_batch_ingest_stream(
         )
         state.write("rejects", rejects, batch_id)
         state.write("answers", report, batch_id)
+        elems.unpersist()
 
     stream = file_stream(spark, source, "event_batches", RAW_SCHEMAS["event_batches"], max_files)
     run_available(stream, handle, f"{folder}/checkpoint")
