@@ -163,17 +163,18 @@ def cart_abandonment(events: DataFrame, window_days: int = 7) -> DataFrame:
     """
     day = F.datediff(F.to_date("event_timestamp"), F.lit("1970-01-01"))
     bucket = F.floor(day / F.lit(window_days))
-    base = events.where(F.col("product_id").isNotNull())
-    carts = base.where(F.col("event_type") == "add_to_cart").select(
-        "user_id", "product_id", "event_timestamp", F.lit(0).alias("kind"), bucket.alias("bucket")
+    is_buy = F.col("event_type") == "purchase"
+    # one scan: carts, and purchases with a user (a purchase without one can close no cart)
+    base = events.where(
+        F.col("product_id").isNotNull()
+        & ((F.col("event_type") == "add_to_cart") | (is_buy & F.col("user_id").isNotNull()))
     )
-    # a purchase without a user can close no cart
-    buys = base.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull()).select(
+    rows = base.select(
         "user_id",
         "product_id",
         "event_timestamp",
-        F.lit(1).alias("kind"),
-        F.explode(F.array(bucket, bucket - 1)).alias("bucket"),
+        F.when(is_buy, 1).otherwise(0).alias("kind"),
+        F.explode(F.when(is_buy, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))).alias("bucket"),
     )
     w = (
         Window.partitionBy("user_id", "product_id", "bucket")
@@ -182,8 +183,7 @@ def cart_abandonment(events: DataFrame, window_days: int = 7) -> DataFrame:
     )
     nxt = F.min(F.when(F.col("kind") == 1, F.col("event_timestamp"))).over(w)
     judged = (
-        carts.unionByName(buys)
-        .withColumn("next_purchase", nxt)
+        rows.withColumn("next_purchase", nxt)
         .where(F.col("kind") == 0)
         .withColumn(
             "abandoned",
