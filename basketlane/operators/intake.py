@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlane.functions import rules as R
+from basketlane.functions import sql_rules as S
 from basketlane.functions.numbering import number_rows
 
 BODY_ERROR = "Request body must be a JSON array of events"
@@ -216,3 +217,90 @@ def ingested_event_rows(
     return numbered.select(
         "event_id", "batch_id", "index", "user_id", "event_type", "product_id", "event_timestamp"
     )
+
+
+# Reference SQL (DuckDB dialect, JSON functions) over the raw tables, for tests.
+def _int_like_sql(path: str) -> str:
+    t = f"json_type(e, '{path}')"
+    return (
+        f"({t} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN') OR ({t} = 'VARCHAR' AND "
+        f"regexp_matches(e ->> '{path}', '^\\s*[+-]?\\d+\\s*$')))"
+    )
+
+
+def _int_value_sql(path: str) -> str:
+    t = f"json_type(e, '{path}')"
+    return (
+        f"(CASE WHEN {t} = 'VARCHAR' THEN try_cast(trim(e ->> '{path}') AS BIGINT) "
+        f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(round(CAST(e ->> '{path}' AS DOUBLE)) AS BIGINT) END)"
+    )
+
+
+_TYPES_SQL = ", ".join(f"'{t}'" for t in R.EVENT_TYPES)
+_HAS = "coalesce(json_type(e) = 'OBJECT' AND json_exists(e, '$.{k}'), false)"
+_ERRORS_SQL = (
+    "list_filter(["
+    + ", ".join(f"CASE WHEN NOT {_HAS.format(k=k)} THEN 'Missing required field: {k}' END" for k in REQUIRED)
+    + f", CASE WHEN {_HAS.format(k='event_type')} AND NOT coalesce(json_type(e, '$.event_type') = 'VARCHAR' AND "
+    f"(e ->> '$.event_type') IN ({_TYPES_SQL}), false) THEN "
+    f"'Invalid event_type. Must be one of {R.quoted_list(R.EVENT_TYPES).replace(chr(39), chr(39) * 2)}' END"
+    f", CASE WHEN {_HAS.format(k='event_timestamp')} AND NOT coalesce(json_type(e, '$.event_timestamp') = 'VARCHAR' AND "
+    f"{S.is_ts(chr(40) + 'e ->> ' + chr(39) + '$.event_timestamp' + chr(39) + chr(41))}, false) THEN "
+    "'Invalid timestamp format. Must be ISO8601' END"
+    f", CASE WHEN {_HAS.format(k='user_id')} AND NOT coalesce({_int_like_sql('$.user_id')}, false) "
+    "THEN 'user_id must be an integer' END"
+    f", CASE WHEN {_HAS.format(k='product_id')} AND json_type(e, '$.product_id') <> 'NULL' AND NOT "
+    f"coalesce({_int_like_sql('$.product_id')}, false) THEN 'product_id must be an integer' END"
+    "], lambda x: x IS NOT NULL)"
+)
+_BODIES_SQL = (
+    "SELECT batch_id, received_at, body, CASE WHEN json_type(CASE WHEN json_valid(body) THEN body END) = 'ARRAY' "
+    "THEN CAST(json_array_length(CASE WHEN json_valid(body) THEN body END) AS INT) END AS n "
+    "FROM (SELECT DISTINCT ON (batch_id) batch_id, received_at, body FROM event_batches)"
+)
+_ELEMS_SQL = (
+    f"SELECT batch_id, received_at, index, e, {_ERRORS_SQL} AS errors FROM ("
+    "SELECT batch_id, received_at, unnest(lst) AS e, CAST(unnest(generate_series(0, len(lst) - 1)) AS INT) AS index "
+    "FROM (SELECT *, from_json(body, '[\"JSON\"]') AS lst FROM bodies WHERE n > 0))"
+)
+EVENT_BATCH_BODIES_SQL = (
+    f"WITH bodies AS ({_BODIES_SQL}) SELECT batch_id, coalesce(n > 0, false) AS accepted, n AS events, "
+    f"CASE WHEN n IS NULL THEN '{BODY_ERROR}' WHEN n = 0 THEN '{EMPTY_ERROR}' END AS error FROM bodies"
+)
+VALIDATE_EVENT_PAYLOADS_SQL = (
+    f"WITH bodies AS ({_BODIES_SQL}), elems AS ({_ELEMS_SQL}) "
+    "SELECT batch_id, index, len(errors) = 0 AS is_valid, errors FROM elems"
+)
+_JUDGED_SQL = (
+    S.with_clean("clean_users", "clean_products")
+    + f", bodies AS ({_BODIES_SQL}), elems AS ({_ELEMS_SQL}), valid AS ("
+    "SELECT batch_id, received_at, index, "
+    + _int_value_sql("$.user_id")
+    + " AS user_id, e ->> '$.event_type' AS event_type, CASE WHEN json_type(e, '$.product_id') IS NOT NULL AND "
+    "json_type(e, '$.product_id') <> 'NULL' THEN "
+    + _int_value_sql("$.product_id")
+    + " END AS product_id, "
+    + S.local_ts("(e ->> '$.event_timestamp')")
+    + " AS event_timestamp, json_type(e, '$.user_id') = 'BOOLEAN' AS bool_user, "
+    "coalesce(json_type(e, '$.product_id') = 'BOOLEAN', false) AS bool_product, "
+    "coalesce(json_type(e, '$.product_id') NOT IN ('NULL'), false) AS has_product FROM elems WHERE len(errors) = 0), "
+    "broken AS (SELECT DISTINCT batch_id FROM valid WHERE bool_user OR bool_product "
+    "OR user_id NOT IN (SELECT user_id FROM clean_users) OR user_id IS NULL "
+    "OR (has_product AND (product_id IS NULL OR product_id NOT IN (SELECT product_id FROM clean_products)))), "
+    "per AS (SELECT batch_id, count(*) FILTER (WHERE len(errors) > 0) AS n_bad, count(*) FILTER (WHERE len(errors) = 0) "
+    "AS n_ok FROM elems GROUP BY batch_id), "
+    "report AS (SELECT b.batch_id, CAST(CASE WHEN coalesce(b.n, 0) = 0 THEN 400 WHEN k.batch_id IS NOT NULL THEN 500 "
+    "WHEN p.n_bad = 0 THEN 201 ELSE 207 END AS INT) AS http_status, "
+    "CAST(CASE WHEN coalesce(b.n, 0) > 0 AND k.batch_id IS NULL THEN p.n_ok ELSE 0 END AS BIGINT) AS inserted, "
+    "CAST(CASE WHEN coalesce(b.n, 0) > 0 AND k.batch_id IS NULL THEN p.n_bad END AS BIGINT) AS rejected, "
+    f"CASE WHEN b.n IS NULL THEN '{BODY_ERROR}' WHEN b.n = 0 THEN '{EMPTY_ERROR}' "
+    f"WHEN k.batch_id IS NOT NULL THEN '{DATABASE_ERROR}' END AS error "
+    "FROM bodies b LEFT JOIN per p USING (batch_id) LEFT JOIN broken k USING (batch_id)) "
+)
+EVENT_BATCH_INGEST_SQL = _JUDGED_SQL + "SELECT * FROM report"
+INGESTED_EVENT_ROWS_SQL = (
+    _JUDGED_SQL.replace(S.with_clean("clean_users", "clean_products"), S.with_clean("clean_users", "clean_products", "clean_events"))
+    + "SELECT CAST((SELECT coalesce(max(event_id), 0) FROM clean_events) + row_number() OVER "
+    "(ORDER BY received_at, batch_id, index) AS BIGINT) AS event_id, batch_id, index, user_id, event_type, product_id, "
+    "event_timestamp FROM valid WHERE batch_id IN (SELECT batch_id FROM report WHERE http_status IN (201, 207))"
+)

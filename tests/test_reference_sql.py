@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from basketlane import jobs
-from basketlane.operators import behaviour, customers, integrity, orders, products, quality, revenue
+from basketlane.operators import behaviour, customers, intake, integrity, orders, products, quality, revenue
 from basketlane.operators import validation as V
 from conftest import canon, data_dir, duck
 
@@ -54,6 +54,10 @@ PAIRS = {
     "foreign_key_violations": integrity.FOREIGN_KEY_VIOLATIONS_SQL,
     "check_violations": integrity.CHECK_VIOLATIONS_SQL,
     "dq_report": quality.DQ_REPORT_SQL,
+    "event_batch_bodies": intake.EVENT_BATCH_BODIES_SQL,
+    "validate_event_payloads": intake.VALIDATE_EVENT_PAYLOADS_SQL,
+    "event_batch_ingest_report": intake.EVENT_BATCH_INGEST_SQL,
+    "ingested_event_rows": intake.INGESTED_EVENT_ROWS_SQL,
 }
 
 
