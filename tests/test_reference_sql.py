@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from basketlane import jobs
-from basketlane.operators import behaviour, customers, intake, integrity, orders, products, quality, revenue
+from basketlane.operators import behaviour, customers, feeds, intake, integrity, orders, products, quality, revenue
 from basketlane.operators import validation as V
 from conftest import canon, data_dir, duck
 
@@ -58,6 +58,13 @@ PAIRS = {
     "validate_event_payloads": intake.VALIDATE_EVENT_PAYLOADS_SQL,
     "event_batch_ingest_report": intake.EVENT_BATCH_INGEST_SQL,
     "ingested_event_rows": intake.INGESTED_EVENT_ROWS_SQL,
+    "feed_totals": feeds.FEED_TOTALS_SQL,
+    "feed_transactions": feeds.FEED_TRANSACTIONS_SQL,
+    "feed_site_summary": feeds.FEED_SITE_SUMMARY_SQL,
+    "feed_duplicate_transactions": feeds.FEED_DUPLICATE_TRANSACTIONS_SQL,
+    "feed_intake": feeds.FEED_INTAKE_SQL,
+    "feed_stopped_runs": feeds.FEED_STOPPED_RUNS_SQL,
+    "feed_file_status": feeds.FEED_FILE_PROCESSING_SQL,
 }
 
 
