@@ -61,8 +61,14 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 def file_stream(
     spark: SparkSession, folder: str, table: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files ``<table>*.parquet`` arriving in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """A stream of table ``table`` arriving in ``folder``: the files of the folder
+    ``<folder>/<table>.parquet`` when that is a folder, else the files ``<table>*.parquet``."""
+    path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table_path = path_cls(f"{folder.rstrip('/')}/{table}.parquet")
+    fs = table_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if fs.exists(table_path) and fs.getFileStatus(table_path).isDirectory():
+        return reader.parquet(table_path.toString())
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
