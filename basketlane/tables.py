@@ -39,6 +39,9 @@ STORED_SCHEMAS: dict[str, str] = {
     "event_timestamp timestamp_ntz",
 }
 
+# Every stored row also records when it was stored.
+LOAD_TIME_COLUMN = "created_at"
+
 # Raw load table -> stored table, in foreign-key load order.
 LOAD_ORDER: list[tuple[str, str]] = [
     ("users", "users"),

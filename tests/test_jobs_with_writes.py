@@ -41,6 +41,18 @@ def test_validated_load_appends_in_key_order(spark, scratch_dir):
     assert report["users"]["inserted"] == 0 and report["orders"]["status"] == "failed"
     for r in report.values():
         assert r["valid"] + r["invalid"] == r["rows_read"]
+    stored = TableStore(spark, f"{scratch_dir}/tables").read("products")
+    assert stored.count() == report["products"]["inserted"] and stored.where("created_at IS NULL").count() == 0
+
+
+def test_json_export_keeps_nulls_and_nested_items(spark, scratch_dir):
+    root = data_dir("sf0.01")
+    history = jobs.orders_with_items(spark, root)
+    refresh.export_json(history, f"{scratch_dir}/orders_json")
+    back = spark.read.schema(history.schema).json(f"{scratch_dir}/orders_json")
+    assert canon(back.collect()) == canon(history.collect())
+    text = open(glob.glob(f"{scratch_dir}/orders_json/part-*.json")[0]).read()
+    assert '"product_name":null' in text or '"user_id":null' in text
 
 
 def _clean_raw(spark, root):
