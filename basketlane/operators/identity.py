@@ -1,9 +1,12 @@
 """Groups of user ids that belong to one person through shared emails, transitively.
 
 Connected components of the bipartite graph user id -- normalised email, by iterative
-minimum-label propagation: every user starts with its own id as label; each round an email
-takes the smallest label of its users and each user the smallest label of its emails. Labels
-only decrease and the loop ends when a round changes none, at which point every user holds
+minimum-label propagation with pointer jumping: every user starts with its own id as label;
+each round an email takes the smallest label of its users, each user the smallest label of its
+emails, and then each user takes its label's own label. Labels are always user ids of the same
+component and only decrease; the jump shortens label chains geometrically, so a long chain of
+shared emails needs a number of rounds that grows with the logarithm of its length rather than
+with its length. The loop ends when a round changes no label, at which point every user holds
 the smallest user id of its component. Each round's labels are checkpointed to the shared
 folder, so lineage stays short and a lost executor recomputes one round at most.
 """
@@ -31,10 +34,11 @@ def component_labels(edges: DataFrame) -> DataFrame:
     labels = edges.groupBy("user_id").agg(F.min("user_id").alias("label")).checkpoint()
     while True:
         email_label = edges.join(labels, "user_id").groupBy("email_key").agg(F.min("label").alias("el"))
+        hop = edges.join(email_label, "email_key").groupBy("user_id").agg(F.min("el").alias("label"))
+        target = hop.select(F.col("user_id").alias("__t"), F.col("label").alias("__tl"))
         new = (
-            edges.join(email_label, "email_key")
-            .groupBy("user_id")
-            .agg(F.min("el").alias("label"))
+            hop.join(target, F.col("label") == F.col("__t"), "left")
+            .select("user_id", F.least("label", F.coalesce("__tl", "label")).alias("label"))
             .checkpoint()
         )
         changed = (

@@ -217,3 +217,15 @@ def test_feed_processing_audits_each_file_once(spark, scratch_dir):
     assert audits.count() == audits.select("file").distinct().count()
     routed = spark.read.parquet(f"{scratch_dir}/routed")
     assert routed.count() == audits.count()
+
+
+def test_duplicate_accounts_follow_a_long_email_chain(spark):
+    # made-up users: user i shares an email with user i + 1, in a chain of 200 ids
+    rows = []
+    for i in range(1, 201):
+        rows.append((i, f"chain{i}@x.org", "n", "2024-01-01", "users_20240101_00.csv", 2 * i))
+        rows.append((i + 1, f" Chain{i}@X.org", "n", "2024-01-01", "users_20240101_00.csv", 2 * i + 1))
+    rows.append((500, "alone@x.org", "n", "2024-01-01", "users_20240101_00.csv", 1000))
+    users = spark.createDataFrame(rows, RAW_SCHEMAS["users"])
+    got = sorted(tuple(r) for r in identity.duplicate_account_groups(users).collect())
+    assert got == [(u, 1, 201) for u in range(1, 202)]
