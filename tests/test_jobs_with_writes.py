@@ -229,3 +229,26 @@ def test_duplicate_accounts_follow_a_long_email_chain(spark):
     users = spark.createDataFrame(rows, RAW_SCHEMAS["users"])
     got = sorted(tuple(r) for r in identity.duplicate_account_groups(users).collect())
     assert got == [(u, 1, 201) for u in range(1, 202)]
+
+
+def test_intake_stream_restart_and_batch_replay_change_nothing(spark, scratch_dir):
+    root = data_dir("sf0.01")
+    src = os.path.join(scratch_dir, "in")
+    _split(root, "event_batches", src, 3)
+    users, products, events = (jobs.clean(spark, root, t) for t in ["users", "products", "user_events"])
+    folder = f"{scratch_dir}/intake"
+    first = canon(streams.event_batch_ingest_stream(spark, src, users, products, events, folder, max_files=1).collect())
+    # a second run over the same checkpoint finds nothing new
+    again = canon(streams.event_batch_ingest_stream(spark, src, users, products, events, folder, max_files=1).collect())
+    assert again == first
+    from basketlane.streaming.micro_batches import BatchState
+
+    state = BatchState(spark, f"{folder}/state")
+    ids = state.read("events", "event_id bigint")
+    assert ids.count() == ids.distinct().count()
+    # replaying a micro-batch rewrites its own partition instead of adding to it
+    batch0 = state.read("answers", streams.ANSWER_SCHEMA).limit(5)
+    rows = batch0.collect()
+    state.write("replay", spark.createDataFrame(rows, streams.ANSWER_SCHEMA), 0)
+    state.write("replay", spark.createDataFrame(rows, streams.ANSWER_SCHEMA), 0)
+    assert state.read("replay", streams.ANSWER_SCHEMA).count() == len(rows)
