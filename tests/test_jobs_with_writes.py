@@ -252,3 +252,22 @@ def test_intake_stream_restart_and_batch_replay_change_nothing(spark, scratch_di
     state.write("replay", spark.createDataFrame(rows, streams.ANSWER_SCHEMA), 0)
     state.write("replay", spark.createDataFrame(rows, streams.ANSWER_SCHEMA), 0)
     assert state.read("replay", streams.ANSWER_SCHEMA).count() == len(rows)
+
+
+def test_analytics_on_stored_tables_push_the_date_range_to_the_scan(spark, scratch_dir):
+    from basketlane.operators import revenue
+
+    root = data_dir("sf0.01")
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    store.append("orders", jobs.clean(spark, root, "shop_orders"))
+    ranged = revenue.daily_revenue_range(store.read("orders"), "2024-01-01", "2024-06-30")
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = ranged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "PushedFilters: [" in scan and "GreaterThanOrEqual(order_date" in scan and "LessThan(order_date" in scan
+    assert "created_at" not in scan.split("ReadSchema:")[1]
+    assert canon(ranged.collect()) == canon(jobs.daily_revenue_range(spark, root).collect())
