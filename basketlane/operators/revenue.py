@@ -33,7 +33,8 @@ def daily_revenue_range(orders: DataFrame, from_date: str | dt.date, to_date: st
     """Daily paid revenue between two inclusive dates; a reversed range gives no rows.
 
     The day bounds become a timestamp range on ``order_date`` so that the filter reaches the scan
-    of stored, typed orders.
+    of stored, typed orders; stored orders partitioned by ``order_month`` also get the month
+    bounds, so only the months in range are read.
     """
     lo = dt.date.fromisoformat(str(from_date))
     hi = dt.date.fromisoformat(str(to_date))
@@ -42,6 +43,8 @@ def daily_revenue_range(orders: DataFrame, from_date: str | dt.date, to_date: st
     in_range = (F.col("order_date") >= F.lit(start).cast("timestamp_ntz")) & (
         F.col("order_date") < F.lit(end).cast("timestamp_ntz")
     )
+    if "order_month" in orders.columns:
+        in_range = in_range & F.col("order_month").between(F.lit(lo.replace(day=1)), F.lit(hi.replace(day=1)))
     return daily_revenue(orders.where(in_range))
 
 

@@ -42,6 +42,12 @@ STORED_SCHEMAS: dict[str, str] = {
 # Every stored row also records when it was stored.
 LOAD_TIME_COLUMN = "created_at"
 
+# Stored tables partitioned by calendar month: table -> (partition column, timestamp it is taken from).
+MONTH_PARTITIONS: dict[str, tuple[str, str]] = {
+    "orders": ("order_month", "order_date"),
+    "events": ("event_month", "event_timestamp"),
+}
+
 # Raw load table -> stored table, in foreign-key load order.
 LOAD_ORDER: list[tuple[str, str]] = [
     ("users", "users"),

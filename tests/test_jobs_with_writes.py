@@ -269,5 +269,6 @@ def test_analytics_on_stored_tables_push_the_date_range_to_the_scan(spark, scrat
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "PushedFilters: [" in scan and "GreaterThanOrEqual(order_date" in scan and "LessThan(order_date" in scan
+    assert "PartitionFilters: [" in scan and "order_month" in scan.split("PartitionFilters: [")[1].split("]")[0]
     assert "created_at" not in scan.split("ReadSchema:")[1]
     assert canon(ranged.collect()) == canon(jobs.daily_revenue_range(spark, root).collect())
