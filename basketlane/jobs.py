@@ -191,10 +191,10 @@ def product_price_drift(spark: SparkSession, root: str) -> DataFrame:
 # --- orders ---------------------------------------------------------------------------------
 
 
-def user_order_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each user's ten latest orders with their lines nested."""
+def user_order_history(spark: SparkSession, root: str, user_id: int | None = None) -> DataFrame:
+    """Each user's ten latest orders with their lines nested (or one user's, given ``user_id``)."""
     items, ords, prods = _product_inputs(spark, root)
-    return orders.user_order_history(ords, items, prods)
+    return orders.user_order_history(ords, items, prods, user_id=user_id)
 
 
 def orders_with_items(spark: SparkSession, root: str) -> DataFrame:

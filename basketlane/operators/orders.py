@@ -80,8 +80,14 @@ def latest_orders(orders: DataFrame, per_user: int = 10) -> DataFrame:
     )
 
 
-def user_order_history(orders: DataFrame, items: DataFrame, products: DataFrame, per_user: int = 10) -> DataFrame:
-    """Each user's ``per_user`` latest orders of any status with their lines nested."""
+def user_order_history(
+    orders: DataFrame, items: DataFrame, products: DataFrame, per_user: int = 10, user_id: int | None = None
+) -> DataFrame:
+    """Each user's ``per_user`` latest orders of any status with their lines nested; with
+    ``user_id``, that user's only (the filter is applied before ranking, so it reaches the scan).
+    An unknown user gives no rows."""
+    if user_id is not None:
+        orders = orders.where(F.col("user_id") == F.lit(int(user_id)))
     return with_items(latest_orders(orders, per_user), items, products).select(
         "user_id", "order_id", "order_date", "status", "total_amount", "items"
     )

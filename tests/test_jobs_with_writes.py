@@ -272,3 +272,11 @@ def test_analytics_on_stored_tables_push_the_date_range_to_the_scan(spark, scrat
     assert "PartitionFilters: [" in scan and "order_month" in scan.split("PartitionFilters: [")[1].split("]")[0]
     assert "created_at" not in scan.split("ReadSchema:")[1]
     assert canon(ranged.collect()) == canon(jobs.daily_revenue_range(spark, root).collect())
+
+
+def test_order_history_of_one_user_equals_its_share_of_all(spark):
+    root = data_dir("sf0.01")
+    everyone = jobs.user_order_history(spark, root).where("user_id = 7")
+    one = jobs.user_order_history(spark, root, user_id=7)
+    assert canon(one.collect()) == canon(everyone.collect()) and one.count() == 10
+    assert jobs.user_order_history(spark, root, user_id=-1).count() == 0
