@@ -12,12 +12,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (runtime join choice, partition coalescing,
-# skew-join splitting), UTC session time, and Parquet timestamps read without a zone.
+# Settings every job relies on: adaptive execution (runtime join choice, partition coalescing to
+# about 128 MB, skew-join splitting), UTC session time, Parquet timestamps read without a zone,
+# dynamic partition overwrite, and removal of checkpoint files once their data is unreferenced.
 JOB_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -37,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "basketlane", **con
 def apply_job_conf(spark: SparkSession) -> None:
     """Applies the runtime SQL settings of ``JOB_CONF`` to an existing session."""
     for k, v in JOB_CONF.items():
-        if k != "spark.sql.parquet.inferTimestampNTZ.enabled":
+        if k.startswith("spark.sql.") and k != "spark.sql.parquet.inferTimestampNTZ.enabled":
             spark.conf.set(k, v)
 
 
