@@ -487,22 +487,28 @@ def feed_file_processing(spark: SparkSession, root: str, out: str | None = None)
 # --- streams --------------------------------------------------------------------------------
 
 
-def daily_revenue_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def daily_revenue_stream(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily paid revenue kept current over the order files read as a stream."""
-    return streams.daily_revenue_stream(spark, root, _out(spark, "daily_revenue_stream", out))
+    return streams.daily_revenue_stream(spark, root, _out(spark, "daily_revenue_stream", out), max_files)
 
 
-def conversion_funnel_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def conversion_funnel_stream(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """The funnel kept current over the event files read as a stream."""
-    return streams.conversion_funnel_stream(spark, root, _out(spark, "conversion_funnel_stream", out))
+    return streams.conversion_funnel_stream(spark, root, _out(spark, "conversion_funnel_stream", out), max_files)
 
 
-def validate_events_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def validate_events_stream(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Behaviour events validated and quarantined as event files arrive."""
-    return streams.validate_events_stream(spark, root, _out(spark, "validate_events_stream", out))
+    return streams.validate_events_stream(spark, root, _out(spark, "validate_events_stream", out), max_files)
 
 
-def event_batch_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def event_batch_ingest_stream(
+    spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """The event intake as a stream over arriving batches."""
     return streams.event_batch_ingest_stream(
         spark,
@@ -511,12 +517,15 @@ def event_batch_ingest_stream(spark: SparkSession, root: str, out: str | None =
         clean(spark, root, "products"),
         clean(spark, root, "user_events"),
         _out(spark, "event_batch_ingest_stream", out),
+        max_files,
     )
 
 
-def feed_file_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def feed_file_stream(spark: SparkSession, root: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Feed-file processing as a stream over arriving files."""
-    return streams.feed_file_stream(spark, root, raw(spark, root, "feed_jobs"), _out(spark, "feed_file_stream", out))
+    return streams.feed_file_stream(
+        spark, root, raw(spark, root, "feed_jobs"), _out(spark, "feed_file_stream", out), max_files
+    )
 
 
 # --- models ---------------------------------------------------------------------------------
