@@ -9,7 +9,8 @@ more; a component is everything reachable over links. Steps:
    bands of ``ROWS`` coordinates give the keys; a pair at 0.75 shares none with chance 2e-5.
 2. Equal sets collapse to their smallest id, with partial aggregation before the shuffle.
 3. Documents that share a band key, directly or through others, form a family. Each key links its
-   documents to its smallest id only, so a key held by many documents makes as many rows, not pairs.
+   documents to its smallest id only, so a key held by many documents makes as many rows, not pairs. A document then
+   links all ids that its keys lead to with the smallest of them, which leaves about one link each.
 4. Only families' texts are read again. Small families are packed into groups of about
    ``GROUP_SHINGLES`` shingles; a larger one is cut into blocks, and each pair of blocks is a group,
    so no task holds a whole large family. In a group, exact intersections decide (``set_links``).
@@ -147,7 +148,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     keys = sets.select("rep", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("rep").alias("b"), F.max("rep").alias("top")).where("b < top").select("key", "b")
-    family = connected(keys.join(shared, "key").where("rep != b").select(F.col("rep").alias("a"), "b").distinct())
+    heads = keys.join(shared, "key").groupBy("rep").agg(F.collect_set("b").alias("heads"))  # at most one per band
+    star = heads.select(F.explode(F.array_union("heads", F.array("rep"))).alias("a"), F.array_min("heads").alias("b"))
+    family = connected(star.where("a != b").distinct())
     label = _confirmed(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")), sets, family)
     rep = sets.select(*same_set, "rep").join(label.withColumnRenamed("id", "rep"), "rep", "left")
     rep = rep.select(*same_set, F.coalesce("label", "rep").alias("component"))
