@@ -37,16 +37,15 @@ def flag_repeats(df: DataFrame, key: str, flag: str, seq: str = "load_seq") -> D
 
 
 def keep_first_holders(df: DataFrame, all_rows: DataFrame, key: str, seq: str = "load_seq") -> DataFrame:
-    """Keeps the rows of ``df`` that hold their ``key`` first among ``all_rows`` (a semi join).
+    """Keeps the rows of ``df`` that hold their ``key`` first among ``all_rows``.
 
     ``df`` is usually ``all_rows`` after cheap row filters, so those filters run before the
-    shuffle. Rows with a null key are dropped.
+    shuffle. A null key repeats nothing, so its rows stay.
     """
     tag = f"keep_{key}"
     firsts = _pair(all_rows, key, seq, tag)
-    return df.join(
-        firsts, (F.col(key) == F.col(f"__{tag}_k")) & (F.col(seq) == F.col(f"__{tag}_s")), "left_semi"
-    )
+    joined = df.join(firsts, (F.col(key) == F.col(f"__{tag}_k")) & (F.col(seq) == F.col(f"__{tag}_s")), "left")
+    return joined.where(F.col(key).isNull() | F.col(f"__{tag}_hit")).drop(f"__{tag}_k", f"__{tag}_s", f"__{tag}_hit")
 
 
 def repeated_keys(df: DataFrame, key: str, seq: str = "load_seq") -> DataFrame:

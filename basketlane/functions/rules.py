@@ -21,12 +21,12 @@ EVENT_TYPES = ["page_view", "add_to_cart", "purchase"]
 # space and HH, HH:mm, HH:mm:ss or HH:mm:ss with 3 or 6 fraction digits, optionally followed by
 # an offset +HH:mm / -HH:mm (hours 00-23, minutes 00-59).
 _TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}"
+    r"^(?!0000)\d{4}-\d{2}-\d{2}"
     r"(?:[T ]\d{2}(?::\d{2}(?::\d{2}(?:\.\d{3}|\.\d{6})?)?)?"
-    r"(?:[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?$"
+    r"(?:[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 # The offset at the end of a timestamp text that matched the pattern.
-_OFFSET_SUFFIX = r"[+-]\d{2}:\d{2}$"
+_OFFSET_SUFFIX = r"[+-]\d{2}:\d{2}\z"
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 _NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # Whitespace at either end of a text, as stripped before reading a number or a feed value.
@@ -83,26 +83,21 @@ def is_negative_number(c: Column) -> Column:
     return F.coalesce(finite & (t.try_cast("double") < 0), F.lit(False))
 
 
-def exact_number(c: Column) -> Column:
-    """The trimmed number text as decimal(38,10), null when it does not fit."""
-    return strip(c).try_cast("decimal(38,10)")
-
-
 def money(c: Column) -> Column:
     """Number text rounded half up to 2 places as decimal(10,2); null when it does not fit."""
-    return F.round(exact_number(c), 2).try_cast("decimal(10,2)")
+    return strip(c).try_cast("decimal(10,2)")
 
 
 def whole_number(c: Column) -> Column:
     """Number text rounded half up to an integer, as int; null when it does not fit."""
-    return F.round(exact_number(c), 0).try_cast("int")
+    return strip(c).try_cast("decimal(10,0)").try_cast("int")
 
 
 def money_out_of_range(c: Column) -> Column:
     """True when number text, rounded half up to cents, exceeds the largest decimal(10,2)."""
     t = strip(c)
-    d = exact_number(c)
-    big = F.when(d.isNotNull(), F.round(d, 2) > F.lit(MAX_MONEY).cast("decimal(10,2)")).otherwise(
+    d = t.try_cast("decimal(38,2)")
+    big = F.when(d.isNotNull(), d > F.lit(MAX_MONEY).cast("decimal(10,2)")).otherwise(
         F.abs(t.try_cast("double")) >= F.lit(1e8)
     )
     return F.coalesce(big, F.lit(False))

@@ -105,10 +105,16 @@ def check_violations(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_violations(raw_load_tables(spark, root))
 
 
-def dq_report(spark: SparkSession, root: str) -> DataFrame:
-    """The five data-quality checks over the raw tables as delivered (the report; no gate)."""
+def dq_report(spark: SparkSession, root: str, gate: bool = False) -> DataFrame:
+    """The five data-quality checks over the raw tables as delivered.
+
+    With ``gate``, raises ``QualityCheckFailed`` after all checks ran if any of them failed.
+    """
     t = raw_load_tables(spark, root)
-    return quality.dq_report(t["users"], t["products"], t["shop_orders"], t["order_items"], t["user_events"])
+    report = quality.dq_report(t["users"], t["products"], t["shop_orders"], t["order_items"], t["user_events"])
+    if gate:
+        quality.enforce(report)
+    return report
 
 
 # --- revenue --------------------------------------------------------------------------------

@@ -96,32 +96,31 @@ def ordered_user_funnel(events: DataFrame) -> DataFrame:
     """Users who viewed, then added to cart at or after their first view, then purchased at or
     after that first qualifying cart. Three rows with users per stage and the stage rate.
 
-    Each step is a per-user minimum joined back to that user's events of the next type; the
-    minimums are map-side combined, and the joins are split by adaptive skew handling when one
-    user holds many events.
+    The first view, last cart and last purchase of a user decide most of it. Carts are then reduced
+    to users and days; single carts count only on the day of the first view. So a user's events
+    never have to meet in one task.
     """
-    ev = events.where(F.col("user_id").isNotNull()).select("user_id", "event_type", "event_timestamp")
-    first_view = ev.where(F.col("event_type") == "page_view").groupBy("user_id").agg(
-        F.min("event_timestamp").alias("t0")
+    ev = events.where(F.col("user_id").isNotNull()).select(
+        "user_id", "event_type", "event_timestamp", F.to_date("event_timestamp").alias("day")
     )
-    first_cart = (
-        ev.where(F.col("event_type") == "add_to_cart")
-        .join(first_view, "user_id", "inner")
-        .where(F.col("event_timestamp") >= F.col("t0"))
-        .groupBy("user_id")
-        .agg(F.min("event_timestamp").alias("t1"))
+    at = lambda kind: F.when(F.col("event_type") == kind, F.col("event_timestamp"))
+    users = (
+        ev.groupBy("user_id")
+        .agg(F.min(at("page_view")).alias("view"), F.max(at("add_to_cart")).alias("cart"), F.max(at("purchase")).alias("buy"))
+        .where(F.col("view").isNotNull())
     )
-    buyers = (
-        ev.where(F.col("event_type") == "purchase")
-        .join(first_cart, "user_id", "inner")
-        .where(F.col("event_timestamp") >= F.col("t1"))
-        .select("user_id")
-        .distinct()
+    carts = ev.where(F.col("event_type") == "add_to_cart")
+    daily = carts.groupBy("user_id", "day").agg(F.min("event_timestamp").alias("first_cart"))
+    later = daily.join(users.select("user_id", "view"), "user_id").where(F.col("day") > F.to_date("view"))
+    view_day = users.select("user_id", "view", F.to_date("view").alias("day"))
+    same_day = (
+        carts.join(view_day, ["user_id", "day"])
+        .where(F.col("event_timestamp") >= F.col("view"))
+        .select("user_id", F.col("event_timestamp").alias("first_cart"))
     )
-    stages = (
-        first_view.select("user_id")
-        .join(first_cart.select("user_id", F.lit(True).alias("carted")), "user_id", "left")
-        .join(buyers.select("user_id", F.lit(True).alias("bought")), "user_id", "left")
+    first_cart = later.select("user_id", "first_cart").union(same_day).groupBy("user_id").agg(F.min("first_cart").alias("first_cart"))
+    stages = users.join(first_cart, "user_id", "left").select(
+        (F.col("cart") >= F.col("view")).alias("carted"), (F.col("buy") >= F.col("first_cart")).alias("bought")
     )
     counts = stages.agg(
         F.count(F.lit(1)).alias("v"), F.count_if(F.col("carted")).alias("c"), F.count_if(F.col("bought")).alias("p")
@@ -156,41 +155,35 @@ def cart_abandonment(events: DataFrame, window_days: int = 7) -> DataFrame:
     """Per product: cart additions, those with no purchase of the same user and product within
     ``window_days`` after (both ends included), and the abandonment rate.
 
-    An as-of search without pairing carts and purchases: time is cut into buckets as wide as
-    the window, each purchase is also copied into the previous bucket, and within each
-    (user, product, bucket) the earliest purchase at or after every cart is a running minimum
-    over the rows that follow it. A busy (user, product) is thereby split by time.
+    Purchases are reduced to their first and last time per user, product and day, and each such day
+    is spread to the cart days that it can close: on the cart's own day the last purchase counts, on
+    the last day of the window the first one, and any purchase on the days between.
     """
-    day = F.datediff(F.to_date("event_timestamp"), F.lit("1970-01-01"))
-    bucket = F.floor(day / F.lit(window_days))
-    is_buy = F.col("event_type") == "purchase"
-    # one scan: carts, and purchases with a user (a purchase without one can close no cart)
-    base = events.where(
-        F.col("product_id").isNotNull()
-        & ((F.col("event_type") == "add_to_cart") | (is_buy & F.col("user_id").isNotNull()))
+    known = events.where(F.col("product_id").isNotNull()).withColumn("day", F.to_date("event_timestamp"))
+    key = ["user_id", "product_id", "day"]
+    buys = (
+        known.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull())
+        .groupBy(*key)
+        .agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
     )
-    rows = base.select(
-        "user_id",
-        "product_id",
-        "event_timestamp",
-        F.when(is_buy, 1).otherwise(0).alias("kind"),
-        F.explode(F.when(is_buy, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))).alias("bucket"),
-    )
-    w = (
-        Window.partitionBy("user_id", "product_id", "bucket")
-        .orderBy("event_timestamp", "kind")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    )
-    nxt = F.min(F.when(F.col("kind") == 1, F.col("event_timestamp"))).over(w)
-    judged = (
-        rows.withColumn("next_purchase", nxt)
-        .where(F.col("kind") == 0)
-        .withColumn(
-            "abandoned",
-            F.col("next_purchase").isNull()
-            | (F.col("next_purchase") > F.col("event_timestamp") + F.make_dt_interval(F.lit(window_days))),
+    after = F.explode(F.sequence(F.lit(0), F.lit(window_days))).alias("after")
+    closing = (
+        buys.select("user_id", "product_id", "day", "first", "last", after)
+        .withColumn("day", F.date_sub("day", F.col("after")))
+        .groupBy(*key)
+        .agg(
+            F.max(F.when(F.col("after") == 0, F.col("last"))).alias("same_day"),
+            F.bool_or(F.col("after").between(1, window_days - 1)).alias("between"),
+            F.min(F.when(F.col("after") == window_days, F.col("first"))).alias("last_day"),
         )
     )
+    cart = F.col("event_timestamp")
+    closed = (
+        F.coalesce("between", F.lit(False))
+        | F.coalesce(F.col("same_day") >= cart, F.lit(False))
+        | F.coalesce(F.col("last_day") <= cart + F.make_dt_interval(F.lit(window_days)), F.lit(False))
+    )
+    judged = known.where(F.col("event_type") == "add_to_cart").join(closing, key, "left").withColumn("abandoned", ~closed)
     per = judged.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("carts"), F.count_if("abandoned").alias("abandoned")
     )

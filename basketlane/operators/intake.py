@@ -35,7 +35,12 @@ def _events_array(body: Column) -> Column:
     """The body's elements as array<variant>; null unless the body is one JSON array."""
     t = R.strip(body)
     framed = t.startswith("[") & t.endswith("]")
-    return F.when(framed, F.try_variant_get(F.try_parse_json(body), "$", "array<variant>"))
+    # the parser ignores what follows the first value; inside another one, anything left over shows
+    outer = F.try_parse_json(F.concat(F.lit('{"body":['), body, F.lit("]}")))
+    alone = (F.size(F.try_variant_get(outer, "$", "map<string,variant>")) == 1) & (
+        F.size(F.try_variant_get(outer, "$.body", "array<variant>")) == 1
+    )
+    return F.when(framed & alone, F.try_variant_get(outer, "$.body[0]", "array<variant>"))
 
 
 def parsed_batches(batches: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ interaction matrix in blocks instead of pairing products within users.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -103,11 +105,22 @@ def interactions(events: DataFrame, items: DataFrame, orders: DataFrame) -> Data
     return ev.unionByName(lines).groupBy("user_id", "product_id").agg(F.sum("w").alias("strength"))
 
 
+def bought_products(events: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct (user, product) pairs with a purchase event or a line of a paid order."""
+    clicked = events.where(F.col("event_type") == "purchase").select("user_id", "product_id")
+    paid = orders.where(F.col("status") == "paid").select("order_id", "user_id")
+    return clicked.union(items.join(paid, "order_id").select("user_id", "product_id")).dropna().distinct()
+
+
 def product_recommendations(
     events: DataFrame, items: DataFrame, orders: DataFrame, products: DataFrame, k: int = 5, rank: int = 16
 ) -> DataFrame:
     """Per user with interactions: the ``k`` accepted products ALS scores highest, excluding
-    products the user already bought."""
+    products the user already bought (a purchase event or a paid order line).
+
+    A user who bought n products needs the best k + n from the model. Users are grouped by n in
+    powers of two, so the model is asked once per group and every user gets ``k`` if there are as many.
+    """
     strength = interactions(events, items, orders).join(products.select("product_id"), "product_id", "left_semi")
     uix, pix = _dense_ids(strength, "user_id"), _dense_ids(strength, "product_id")
     ratings = strength.join(uix, "user_id").join(pix, "product_id")
@@ -116,8 +129,18 @@ def product_recommendations(
         maxIter=10, regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7, checkpointInterval=5,
     )
     model = als.fit(ratings)
-    bought = ratings.where(F.col("strength") >= PAID_LINE_WEIGHT).select("user_id_ix", "product_id_ix")
-    recs = model.recommendForAllUsers(k + 20).select("user_id_ix", F.explode("recommendations").alias("r")).select(
+    bought = bought_products(events, items, orders).join(uix, "user_id").join(pix, "product_id").select("user_id_ix", "product_id_ix")
+    bought = bought.checkpoint()
+    counts = uix.join(bought.groupBy("user_id_ix").count(), "user_id_ix", "left")
+    group = F.ceil(F.log2(F.coalesce("count", F.lit(0)) + 1)).cast("int")
+    grouped = counts.select("user_id_ix", group.alias("power")).checkpoint()
+    parts = [
+        model.recommendForUserSubset(grouped.where(F.col("power") == power), k + 2**power)
+        for (power,) in grouped.select("power").distinct().orderBy("power").collect()
+    ]
+    if not parts:
+        parts = [model.recommendForAllUsers(k)]
+    recs = reduce(DataFrame.union, parts).select("user_id_ix", F.explode("recommendations").alias("r")).select(
         "user_id_ix", F.col("r.product_id_ix").alias("product_id_ix"), F.col("r.rating").alias("score")
     )
     fresh = recs.join(bought, ["user_id_ix", "product_id_ix"], "left_anti")

@@ -94,7 +94,7 @@ def average_order_value_daily(orders: DataFrame) -> DataFrame:
         .groupBy(F.to_date("order_date").alias("order_day"))
         .agg(
             F.count(F.lit(1)).alias("paid_orders"),
-            F.avg("total_amount").cast("double").alias("avg_order_value"),
+            (F.sum("total_amount").cast("double") / F.count("total_amount")).alias("avg_order_value"),
             F.max("total_amount").alias("max_order_value"),
         )
     )

@@ -37,13 +37,6 @@ def build_session(master: str | None = None, app_name: str = "basketlane", **con
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Applies the runtime SQL settings of ``JOB_CONF`` to an existing session."""
-    for k, v in JOB_CONF.items():
-        if k.startswith("spark.sql.") and k != "spark.sql.parquet.inferTimestampNTZ.enabled":
-            spark.conf.set(k, v)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, also used for ``checkpoint()``.
 
