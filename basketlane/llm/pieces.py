@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 450_000
 GROUP_TEXTS = 1000
 
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
