@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED_WORDS = 450_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 300_000
 GROUP_TEXTS = 1000
 
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
@@ -166,6 +167,8 @@ class Vocabulary:
             if len(known) + len(new) > CACHED_WORDS:
                 new = {w for text in split if text for part in text for w in part}
                 known.clear()
+            if sum(map(len, tables.stands.values())) > CACHED_PAIRS:
+                tables.stands.clear()
             known |= self.encode_words(sorted(new), tables)
             packed += [None if t is None else literal.join(b"".join(map(known.__getitem__, part)) for part in t) for t in split]
         sizes = [0 if p is None else len(p) // 4 for p in packed]
