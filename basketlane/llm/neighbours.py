@@ -174,7 +174,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     )
     shards = max(1, round(points.count() / SHARD_ROWS))
     shard = F.pmod(F.xxhash64(F.element_at("copies", 1)), F.lit(shards)).cast("int")
-    index = points.withColumn("shard", shard).groupBy("shard").applyInPandas(
+    # shards are few bytes but much work, so their number of tasks is set and not left to their size
+    index = points.withColumn("shard", shard).repartition(4 * shards, "shard").groupBy("shard").applyInPandas(
         _index_shard, "shard int, size int, entry int, copies binary, n_copies binary, vectors binary, edges binary"
     )
     asked = usable(queries).where(F.size("vector") == length)
@@ -185,8 +186,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     found = (
         stored(index)
         .select("*", all_blocks)
+        .repartition(4 * shards * blocks, "shard", "block")
         .groupBy("shard", "block")
-        .cogroup(asked.groupBy("shard", "block"))
+        .cogroup(asked.repartition(4 * shards * blocks, "shard", "block").groupBy("shard", "block"))
         .applyInPandas(_search_shard(k), "query_id long, vec_id long, score double")
     )
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
