@@ -194,6 +194,11 @@ def product_price_drift(spark: SparkSession, root: str) -> DataFrame:
     return products.product_price_drift(clean(spark, root, "order_items"), clean(spark, root, "products"))
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products bought in the same paid order, and how much more often than by chance."""
+    return products.products_bought_together(*_product_inputs(spark, root))
+
+
 # --- orders ---------------------------------------------------------------------------------
 
 
@@ -220,6 +225,13 @@ def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return orders.revenue_reconciliation(clean(spark, root, "shop_orders"), clean(spark, root, "order_items"))
 
 
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every status that an order went through over the daily exports; later rows update an order."""
+    spec = V.SPECS["shop_orders"]
+    rows = V.keeping_value_rules(raw(spark, root, "shop_orders"), spec)
+    return orders.order_status_history(rows.select(*spec.typed(), "src_file", "load_seq"))
+
+
 # --- customers ------------------------------------------------------------------------------
 
 
@@ -301,6 +313,11 @@ def user_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.user_activity_daily(clean(spark, root, "user_events"))
 
 
+def user_sessions(spark: SparkSession, root: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's visits: events with pauses of at most ``gap``."""
+    return behaviour.user_sessions(clean(spark, root, "user_events"), gap)
+
+
 def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     """Per event file: late events and the largest lag."""
     return behaviour.late_event_report(

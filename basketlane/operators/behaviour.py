@@ -217,6 +217,44 @@ def late_event_report(events_with_file: DataFrame) -> DataFrame:
     )
 
 
+def user_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits: a user's events with pauses of at most ``gap`` between them, one row per visit.
+
+    Events within one clock slot as long as the gap always share a visit, so they are combined
+    before the shuffle and only slots are put in order. A user has no more slots than the calendar
+    does, however many events they have.
+    """
+    slot = F.window("event_timestamp", gap)["start"]
+    ts = F.col("event_timestamp")
+    per_product = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", slot.alias("slot"), "product_id")
+        .agg(F.min(ts).alias("first"), F.max(ts).alias("last"), F.count(F.lit(1)).alias("events"), *[_count_type(t).alias(t) for t in STAGES])
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    pause_before = F.lag("last").over(in_order) + F.expr(f"INTERVAL {gap}")
+    opens = F.coalesce(F.col("first") > F.col("open_until"), F.lit(True))
+    slots = (
+        per_product.groupBy("user_id", "slot")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("open_until", pause_before)
+        .withColumn("session_start", F.last(F.when(opens, F.col("first")), ignorenulls=True).over(in_order))
+        .select("user_id", "slot", "session_start")
+    )
+    sums = [F.sum(c).alias(c) for c in ["events", *STAGES]]
+    return (
+        per_product.join(slots, ["user_id", "slot"])
+        .groupBy("user_id", "session_start", "product_id")
+        .agg(F.max("last").alias("last"), *sums)
+        .groupBy("user_id", "session_start")
+        .agg(F.max("last").alias("session_end"), *sums, F.count("product_id").alias("products"))
+        .select(
+            "user_id", "session_start", "session_end", "events", F.col("page_view").alias("page_views"),
+            F.col("add_to_cart").alias("add_to_carts"), F.col("purchase").alias("purchases"), "products",
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, for tests.
 _COUNTS = (
     "SELECT count(*) FILTER (WHERE event_type = 'page_view') AS v, count(*) FILTER (WHERE event_type = 'add_to_cart') "
@@ -285,3 +323,11 @@ LATE_EVENT_REPORT_SQL = S.with_clean("clean_events_files") + (
     "CAST(event_timestamp AS DATE), CAST(strptime(regexp_extract(src_file, '_(\\d{8})_', 1), '%Y%m%d') AS DATE)) AS lag "
     "FROM clean_events_files) GROUP BY 1"
 )
+USER_SESSIONS_SQL = S.with_clean("clean_events") + (
+    "SELECT user_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end, count(*) AS events, "
+    "count(*) FILTER (WHERE event_type = 'page_view') AS page_views, count(*) FILTER (WHERE event_type = 'add_to_cart') "
+    "AS add_to_carts, count(*) FILTER (WHERE event_type = 'purchase') AS purchases, count(DISTINCT product_id) AS products "
+    "FROM (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_timestamp, event_id) AS visit FROM (SELECT *, "
+    "CASE WHEN event_timestamp <= lag(event_timestamp) OVER (PARTITION BY user_id ORDER BY event_timestamp, event_id) "
+    "+ INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens FROM clean_events WHERE user_id IS NOT NULL)) GROUP BY user_id, visit"
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlane.functions import sql_rules as S
+from basketlane.functions.rules import ORDER_STATUSES
 
 ITEM_TYPE = (
     "struct<product_id:bigint,product_name:string,quantity:int,"
@@ -132,6 +133,43 @@ def revenue_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def order_status_history(rows: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """The statuses that each order went through, from accepted order rows with ``src_file`` and ``load_seq``.
+
+    Later rows update an order; a run of rows with the same status is one period. Rows are compared
+    within blocks of ``load_seq``, and one summary per order and block carries the status and the
+    number of periods on to the next block, so an order with very many rows is split over tasks.
+    """
+    seq = F.col("load_seq")
+    within = Window.partitionBy("order_id", "block").orderBy("load_seq")
+    rows = rows.withColumn("block", F.floor(seq / block)).withColumn("before", F.lag("status").over(within))
+    changes = F.coalesce(F.col("status") != F.col("before"), F.lit(False)).cast("int")
+    over_blocks = Window.partitionBy("order_id").orderBy("block")
+    opens = F.coalesce(F.col("starts_as") != F.lag("ends_as").over(over_blocks), F.lit(True)).cast("int")
+    summary = (
+        rows.groupBy("order_id", "block")
+        .agg(F.min_by("status", "load_seq").alias("starts_as"), F.max_by("status", "load_seq").alias("ends_as"), F.sum(changes).alias("changes"))
+        .withColumn("opens", opens)
+        .withColumn("last_here", F.sum(F.col("opens") + F.col("changes")).over(over_blocks))
+        .withColumn("versions", F.max("last_here").over(Window.partitionBy("order_id")))
+        .select("order_id", "block", (F.col("last_here") - F.col("changes")).alias("first_here"), "versions")
+    )
+    return (
+        rows.withColumn("changed", F.sum(changes).over(within))
+        .join(summary, ["order_id", "block"])
+        .groupBy("order_id", (F.col("first_here") + F.col("changed")).cast("int").alias("version"))
+        .agg(
+            F.any_value("status").alias("status"),
+            F.max(F.struct("load_seq", "total_amount"))["total_amount"].alias("total_amount"),
+            F.min(F.struct("load_seq", "src_file"))["src_file"].alias("first_file"),
+            F.max(F.struct("load_seq", "src_file"))["src_file"].alias("last_file"),
+            F.any_value("versions").alias("versions"),
+        )
+        .withColumn("is_current", F.col("version") == F.col("versions"))
+        .drop("versions")
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, for tests.
 REVENUE_RECONCILIATION_SQL = S.with_clean("clean_orders", "clean_items") + (
     "SELECT order_id, status, total_amount, items_total, CAST(total_amount - items_total AS DECIMAL(32,2)) AS difference "
@@ -141,3 +179,13 @@ REVENUE_RECONCILIATION_SQL = S.with_clean("clean_orders", "clean_items") + (
 CASCADE_DELETE_ORDERS_SQL = S.with_clean("clean_orders", "clean_items") + (
     "SELECT * FROM clean_items WHERE order_id NOT IN (SELECT order_id FROM clean_orders WHERE status = 'cancelled')"
 )
+ORDER_STATUS_HISTORY_SQL = (
+    "WITH good AS (SELECT order_id, load_seq, src_file, status, " + S.money("total_amount") + " AS total_amount FROM shop_orders "
+    f"WHERE {S.is_ts('order_date')} AND {S.is_amount('total_amount')} AND {S.one_of('status', ORDER_STATUSES)}), "
+    "steps AS (SELECT *, CASE WHEN status = lag(status) OVER o THEN 0 ELSE 1 END AS opens FROM good "
+    "WINDOW o AS (PARTITION BY order_id ORDER BY load_seq)), "
+    "periods AS (SELECT *, sum(opens) OVER (PARTITION BY order_id ORDER BY load_seq) AS version FROM steps) "
+    "SELECT order_id, CAST(version AS INT) AS version, any_value(status) AS status, arg_max(total_amount, load_seq) AS total_amount, "
+    "arg_min(src_file, load_seq) AS first_file, arg_max(src_file, load_seq) AS last_file, "
+    "version = max(version) OVER (PARTITION BY order_id) AS is_current FROM periods GROUP BY order_id, version"
+)

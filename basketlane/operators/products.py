@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlane.functions import sql_rules as S
 from basketlane.operators.revenue import paid
+from basketlane.session import shared_dir
 
 
 def paid_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -120,6 +121,35 @@ def product_price_drift(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def products_bought_together(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of products in the same paid order, and how much more often than by chance (``lift``).
+
+    Lines are first reduced to one row per order and product, stored once and joined with
+    themselves on the order; pairs are counted before they are shuffled.
+    """
+    shared_dir(items.sparkSession)
+    held = paid_lines(items, orders).join(products.select("product_id"), "product_id", "left_semi")
+    held = held.select("order_id", "product_id").distinct().checkpoint()
+    per_product = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    side = lambda name: held.select("order_id", F.col("product_id").alias(f"product_{name}"))
+    total = lambda name: per_product.select(F.col("product_id").alias(f"product_{name}"), F.col("n").alias(f"orders_{name}"))
+    all_orders = held.agg(F.count_distinct("order_id").alias("all_orders"))  # one row
+    return (
+        side("a")
+        .join(side("b"), "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+        .join(total("a"), "product_a")
+        .join(total("b"), "product_b")
+        .join(F.broadcast(all_orders))
+        .select(
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together").cast("double") * F.col("all_orders") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, for tests.
 _PR = S.with_clean("clean_orders", "clean_items", "clean_products", "paid_lines", "product_rev")
 PRODUCT_REVENUE_SQL = _PR + "SELECT * FROM product_rev"
@@ -147,3 +177,15 @@ PRODUCT_PRICE_DRIFT_SQL = S.with_clean("clean_items", "clean_products") + (
     "min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price "
     "FROM clean_items JOIN clean_products USING (product_id) GROUP BY product_id, price"
 )
+PRODUCTS_BOUGHT_TOGETHER_SQL = S.with_clean("clean_orders", "clean_items", "clean_products") + (
+    "SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together, "
+    "any_value(a.n) AS orders_a, any_value(b.n) AS orders_b, "
+    "CAST(count(*) AS DOUBLE) * any_value(a.total) / (CAST(any_value(a.n) AS DOUBLE) * any_value(b.n)) AS lift "
+    "FROM (SELECT *, count(*) OVER (PARTITION BY product_id) AS n, (SELECT count(DISTINCT order_id) FROM clean_items "
+    "JOIN clean_products USING (product_id) JOIN clean_orders USING (order_id) WHERE status = 'paid') AS total "
+    "FROM (SELECT DISTINCT order_id, product_id FROM clean_items JOIN clean_products USING (product_id) "
+    "JOIN clean_orders USING (order_id) WHERE status = 'paid')) a JOIN (SELECT *, count(*) OVER (PARTITION BY product_id) AS n "
+    "FROM (SELECT DISTINCT order_id, product_id FROM clean_items JOIN clean_products USING (product_id) "
+    "JOIN clean_orders USING (order_id) WHERE status = 'paid')) b ON a.order_id = b.order_id AND a.product_id < b.product_id "
+    "GROUP BY a.product_id, b.product_id"
+)

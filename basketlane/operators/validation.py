@@ -185,12 +185,17 @@ def report(raw: DataFrame, spec: LoadSpec) -> DataFrame:
     return annotate(raw, spec).select("load_seq", spec.key, "is_valid", "validation_errors")
 
 
-def accepted_raw(raw: DataFrame, spec: LoadSpec) -> DataFrame:
-    """The valid raw rows, untyped (value rules first, then one semi join per unique key)."""
+def keeping_value_rules(raw: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The raw rows whose values pass, repeated keys included."""
     ok = F.lit(True)
     for passes, _ in spec.rules():
         ok = ok & passes
-    df = raw.where(ok)
+    return raw.where(ok)
+
+
+def accepted_raw(raw: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The valid raw rows, untyped (value rules first, then one semi join per unique key)."""
+    df = keeping_value_rules(raw, spec)
     for column, _ in spec.unique:
         df = keep_first_holders(df, raw, column)
     return df

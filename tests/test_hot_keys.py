@@ -90,3 +90,23 @@ def test_hot_user_keeps_exactly_ten_latest_orders(spark, no_broadcast):
     got = sorted(r["order_id"] for r in orders.latest_orders(ords).where("user_id = 7").collect())
     want = sorted(r[0] for r in sorted((r for r in rows if r[1] == 7), key=lambda r: (r[2], r[0]), reverse=True)[:10])
     assert got == want
+
+
+def test_sessions_of_a_hot_user_and_at_the_exact_gap(spark, no_broadcast):
+    at = lambda *minutes: [(7, datetime(2024, 1, 1, 23, 40) + timedelta(minutes=m)) for m in minutes]
+    rows = at(0, 30, 60, 91, 91, 200)  # the pause of 31 minutes opens a visit, those of 30 don't
+    events = spark.createDataFrame([(i, u, "page_view", i % 2 or None, t) for i, (u, t) in enumerate(rows)], "event_id long, user_id long, event_type string, product_id long, event_timestamp timestamp_ntz")
+    got = sorted((r.events, r.products, r.session_end - r.session_start) for r in behaviour.user_sessions(events).collect())
+    assert got == [(1, 1, timedelta(0)), (2, 1, timedelta(0)), (3, 1, timedelta(hours=1))]
+
+
+def test_status_history_is_the_same_for_any_block_size(spark, no_broadcast):
+    rnd = random.Random(4)
+    rows = [(7 if i % 3 else i, rnd.choice(["paid", "pending"]), None, f"f{i // 50}", i) for i in range(600)]
+    df = spark.createDataFrame(rows, "order_id long, status string, total_amount decimal(10,2), src_file string, load_seq long")
+    whole, split = (sorted(orders.order_status_history(df, block).collect()) for block in (10_000, 7))
+    assert whole == split
+    hot = [r[1] for r in rows if r[0] == 7]
+    changes = [s for s, before in zip(hot, [None, *hot], strict=False) if s != before]
+    assert [r.status for r in whole if r.order_id == 7] == changes
+    assert [r.version for r in whole if r.is_current and r.order_id == 7] == [len(changes)]

@@ -42,6 +42,9 @@ PAIRS = {
     "product_event_conversion": behaviour.PRODUCT_EVENT_CONVERSION_SQL,
     "cart_abandonment": behaviour.CART_ABANDONMENT_SQL,
     "user_activity_daily": behaviour.USER_ACTIVITY_DAILY_SQL,
+    "order_status_history": orders.ORDER_STATUS_HISTORY_SQL,
+    "products_bought_together": products.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "user_sessions": behaviour.USER_SESSIONS_SQL,
     "late_event_report": behaviour.LATE_EVENT_REPORT_SQL,
     "validate_users": V.VALIDATE_USERS_SQL,
     "validate_products": V.VALIDATE_PRODUCTS_SQL,
