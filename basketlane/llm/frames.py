@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlane.session import shared_dir
 
 BROADCAST_ROWS = 1_000_000
+CHOICE_PARTS = 64
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -24,6 +25,19 @@ def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def chosen_per_class(rows: DataFrame, per_class: int) -> DataFrame:
+    """Of rows (id, class), the ``per_class`` with the least id hashes of each class.
+
+    Parts of a class are cut first, so that no task sorts a whole class.
+    """
+    order = [F.xxhash64("id"), F.col("id")]
+    part = F.pmod(F.hash("id"), F.lit(CHOICE_PARTS))
+    first = F.row_number().over(Window.partitionBy("class", part).orderBy(*order))
+    rows = rows.select("id", "class").withColumn("n", first).where(F.col("n") <= per_class)
+    again = F.row_number().over(Window.partitionBy("class").orderBy(*order))
+    return rows.withColumn("n", again).where(F.col("n") <= per_class).drop("n")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(id, label) for each id in the edges (a, b): the smallest id that can be reached from it.
 

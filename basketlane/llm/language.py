@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlane.llm.frames import chosen_per_class
 from basketlane.llm.text_arrays import text_slices
 
 #: The classifiers learn from at most this many documents of a language, those with the least hashes.
@@ -114,10 +115,9 @@ class LanguageModel:
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
     """A model from at most ``DOCS_PER_LANGUAGE`` texts of each non-null language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     ids = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    ids = ids.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    chosen = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= DOCS_PER_LANGUAGE).select("id", F.col("lang").alias("of"))
+    ids = ids.select(F.col(id_col).alias("id"), F.col(lang_col).alias("class"))
+    chosen = chosen_per_class(ids, DOCS_PER_LANGUAGE).select("id", F.col("class").alias("of"))
     texts = labelled.join(F.broadcast(chosen), (F.col(id_col) == F.col("id")) & (F.col(lang_col) == F.col("of")))
     rows = texts.select(text_col, lang_col).collect()
     return LanguageModel.learn([r[0] for r in rows], [r[1] for r in rows])

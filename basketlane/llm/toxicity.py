@@ -18,9 +18,11 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlane.llm.frames import chosen_per_class
+
 #: The model learns from at most this many labelled documents of each class, those with the least hashes.
 DOCS_PER_CLASS = 1500
 BASE_WORDS = 3000
@@ -149,14 +151,8 @@ class ToxicityModel:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id") -> ToxicityModel:
     """A model from at most ``DOCS_PER_CLASS`` labelled texts of each class; rows without a label or text don't count."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
-    chosen = (
-        labels.where(F.col(label_col).isin(0, 1))
-        .select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic"))
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= DOCS_PER_CLASS)
-        .select("id", F.col("toxic").alias("label"))
-    )
+    labelled = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("class"))
+    chosen = chosen_per_class(labelled, DOCS_PER_CLASS).select("id", F.col("class").alias("label"))
     rows = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), F.col(id_col) == F.col("id"))
     rows = sorted(rows.select(F.xxhash64("id"), "id", text_col, "label").collect())
     return ToxicityModel.learn([r[2] for r in rows], [r[3] for r in rows])
