@@ -103,9 +103,16 @@ def set_links(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.n
     the exact intersections with every other set at once. Sets already joined aren't looked at again.
     """
     size = np.array([len(s) for s in sets], np.int64)
-    owner = np.repeat(np.arange(len(sets)), size)
     _, code, held_by = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
-    lists = np.split(owner[np.argsort(code, kind="stable")], np.cumsum(held_by)[:-1]) if len(code) else []
+    code = code.astype(np.int32)
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)[np.argsort(code, kind="stable")]
+    first = np.cumsum(held_by) - held_by
+
+    def owners(elements: np.ndarray) -> np.ndarray:
+        """The sets that hold each of the elements, one list after another."""
+        n = held_by[elements]
+        return owner[np.repeat(first[elements] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+
     codes = np.split(code, np.cumsum(size)[:-1])
     label = np.arange(len(sets))
     for x, own in enumerate(codes):
@@ -114,9 +121,9 @@ def set_links(sets: list[np.ndarray], percent: int = SIMILARITY_PERCENT) -> np.n
         rarest = own[np.argsort(held_by[own], kind="stable")]
         prefix = rarest[: len(own) - (percent * len(own) + 99) // 100 + 1]
         prefix = prefix[held_by[prefix] > 1]
-        if not len(prefix) or (label[np.concatenate([lists[c] for c in prefix])] == label[x]).all():
+        if not len(prefix) or (label[owners(prefix)] == label[x]).all():
             continue
-        shared = np.bincount(np.concatenate([lists[c] for c in own if held_by[c] > 1]), minlength=len(sets))
+        shared = np.bincount(owners(own[held_by[own] > 1]), minlength=len(sets))
         shared[x] = size[x]
         linked = np.flatnonzero((100 * shared >= percent * (size + size[x] - shared)) & (shared > 0))
         joined = np.unique(label[linked])

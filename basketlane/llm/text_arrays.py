@@ -1,7 +1,7 @@
 """Words and word shingles of many texts at once, as numpy arrays over an Arrow string column.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case. Texts are
-handled in slices of about a megabyte, so memory follows the slice (or one very long text), not
+handled in slices of about 256 KB, so memory follows the slice (or one very long text), not
 the Arrow batch. Words are named by 64-bit hashes: a polynomial over random byte values, mixed.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
