@@ -21,13 +21,14 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-CACHED_WORDS = 250_000
-CACHED_PAIRS = 300_000
-GROUP_TEXTS = 1000
+CACHED_WORDS = 100_000
+CACHED_PAIRS = 200_000
+GROUP_TEXTS = 200
 
 _WORD = re.compile(f"{MARK}+[^{MARK}]*")
 _tables: dict[str, Tables] = {}
@@ -171,6 +172,8 @@ class Vocabulary:
                 tables.stands.clear()
             known |= self.encode_words(sorted(new), tables)
             packed += [None if t is None else literal.join(b"".join(map(known.__getitem__, part)) for part in t) for t in split]
+        known.clear()  # a worker that waits for its next task holds the vocabulary's tables alone
+        tables.stands.clear()
         sizes = [0 if p is None else len(p) // 4 for p in packed]
         ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         values = pa.array(np.frombuffer(b"".join(p for p in packed if p), np.int32))
@@ -183,9 +186,16 @@ class Vocabulary:
         return pa.array([t if t is None else t.removeprefix(" ") for t in texts], pa.string())
 
 
+    def encode_and_check(self, texts: pa.Array) -> pa.Array:
+        """The piece ids of each text, and whether they decode to the same text."""
+        pieces = self.encode(texts)
+        same = pc.equal(self.decode(pieces), texts.cast(pa.string())).fill_null(True)
+        return pa.StructArray.from_arrays([pieces, same], ["pieces", "restored"])
+
+
 class Tables:
     """What a Python worker keeps for one vocabulary: a trie of the pieces read backwards, how
-    each was merged, and results.
+    each was merged, and the results of the batch at hand.
 
     A piece's right edge is itself, its right half, that one's right half and so on; likewise the
     left edge. Each part of an edge lives from the merge that makes it to the one that uses it up,
@@ -274,11 +284,6 @@ def decoded(pieces: str | Column, vocabulary: Vocabulary) -> Column:
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``pieces``, ``n_pieces`` and ``restored`` (decoding gave the text back)."""
-    once = F.arrow_udf(vocabulary.encode, "array<int>").asNondeterministic()  # else it would run again to decode
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), once(text_col).alias("pieces"))
-    return rows.select(
-        "doc_id",
-        "pieces",
-        F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"),
-        decoded("pieces", vocabulary).eqNullSafe(F.col("text")).alias("restored"),
-    )
+    once = F.arrow_udf(vocabulary.encode_and_check, "pieces array<int>, restored boolean").asNondeterministic()  # else it might run per column
+    rows = docs.select(F.col(id_col).alias("doc_id"), once(text_col).alias("e"))
+    return rows.select("doc_id", "e.pieces", F.coalesce(F.size("e.pieces"), F.lit(0)).alias("n_pieces"), "e.restored")
