@@ -4,7 +4,7 @@ A gear hash rolls over the bytes of a text: each step shifts the hash by two bit
 of the next byte, so it depends on the last 16 bytes only. A chunk may end where the hash has
 ``CUT_BITS`` zero bits at the top, unless another such place lies less than ``LEAST_BYTES`` before.
 Both rules look at nearby bytes alone, so an insertion changes the chunks around it and no others.
-Chunks are matched by digest. Neighbouring repeated chunks form a passage; one of fewer than
+Chunks are matched by digest. Neighbouring repeated chunks form a stretch; one of fewer than
 ``LEAST_WORDS`` words is dropped as chance. A common passage of 50 words loses the part of a chunk
 at either end and stays above that.
 """
@@ -66,9 +66,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``first_doc_id`` and ``kept``.
 
     ``start`` and ``stop`` count code points (end exclusive), ``n_words`` is approximate.
-    ``first_doc_id`` is the smallest id that holds a part of the passage; ``kept`` is true there and
-    false where the passage can be cut out. Null or empty texts have no passages. Documents without
-    repeated passages have no row. The case of A-Z is ignored. A null id takes no part.
+    ``kept`` is true where all of the passage stands in its first document, and false where it can be
+    cut out: a repeated stretch is split where that changes, so cutting leaves one copy of everything.
+    ``first_doc_id`` is the smallest id that holds a part of the passage. Null or empty texts have no
+    passages. Documents without repeated passages have no row. The case of A-Z is ignored. A null id
+    takes no part.
     """
     split = F.explode(F.arrow_udf(chunks, _CHUNKS)(text_col)).alias("c")
     chunk = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), split).select("doc_id", "c.*")
@@ -79,19 +81,25 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         .select("digest", "first_doc_id")
     )
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    breaks = F.when(F.lag("stop").over(order) == F.col("start"), 0).otherwise(1)
-    passage = F.sum("break").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    apart = F.coalesce(F.lag("stop").over(order) != F.col("start"), F.lit(True))
+    turned = F.col("apart") | (F.lag("kept").over(order) != F.col("kept"))
+    stretch = Window.partitionBy("doc_id", "stretch")
     return (
         chunk.join(repeated, "digest")
-        .withColumn("break", breaks)
-        .withColumn("passage", passage)
-        .groupBy("doc_id", "passage")
+        .withColumn("kept", F.col("first_doc_id") == F.col("doc_id"))
+        .withColumn("apart", apart)
+        .withColumn("turned", turned)
+        .withColumn("stretch", F.count_if("apart").over(so_far))
+        .withColumn("passage", F.count_if("turned").over(so_far))
+        .groupBy("doc_id", "stretch", "passage", "kept")
         .agg(
             F.min("start").alias("start"),
             F.max("stop").alias("stop"),
             F.sum("words").alias("n_words"),
             F.min("first_doc_id").alias("first_doc_id"),
         )
-        .where(F.col("n_words") >= LEAST_WORDS)
-        .select("doc_id", "start", "stop", "n_words", "first_doc_id", (F.col("first_doc_id") == F.col("doc_id")).alias("kept"))
+        .withColumn("stretch_words", F.sum("n_words").over(stretch))
+        .where(F.col("stretch_words") >= LEAST_WORDS)
+        .select("doc_id", "start", "stop", "n_words", "first_doc_id", "kept")
     )

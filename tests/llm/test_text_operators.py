@@ -88,6 +88,25 @@ def test_repeated_passages(spark):
         assert r.kept == (r.doc_id == 0)
 
 
+def without_cut_passages(spark, texts):
+    """The texts after everything that needn't be kept is cut out."""
+    left = list(texts)
+    found = passage_dedup.repeated_passages(documents(spark, texts)).collect()
+    for r in sorted(found, key=lambda r: -r.start):
+        if not r.kept:
+            left[r.doc_id] = left[r.doc_id][: r.start] + left[r.doc_id][r.stop :]
+    return left
+
+
+def test_a_passage_after_a_known_header_keeps_one_copy(spark):
+    header, passage = prose(60, 40), prose(61, 60)
+    texts = [f"{header} {prose(62, 30)}", f"{header} {passage} {prose(63, 30)}", f"{prose(64, 30)} {header} {passage}"]
+    left = without_cut_passages(spark, texts)
+    middle = passage[80:-80]
+    assert [middle in t for t in left] == [False, True, False]
+    assert [header[80:-80] in t for t in left] == [True, False, False]
+
+
 @pytest.mark.parametrize("text", ["", None, "a b c a b c a b c", "one\n\none\n two\none", "é ü x # $5", "w " * 70])
 def test_quality_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
