@@ -5,7 +5,10 @@ The values found in a bounded sample of documents are also labelled examples: th
 become classes, the examples a prefix tree, and states whose continuations are statistically alike
 are merged into an automaton. A second automaton comes from the other long tokens of the same
 documents. Any long token that holds letters and digits and fits the first far better than the
-second is a secret of kind ``format``, whatever stands before it.
+second is a secret of kind ``format``, whatever stands before it. How much better is measured on
+examples kept out of the fit: at most ``FALSE_SHARE`` of the other tokens may reach the bar. They
+are unlabelled and may hold credentials themselves, so as many that look most like one are left
+out of the second automaton.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ KINDS = ("assign", "access", "hex", "format")
 #: The automata learn from at most this many documents with a pattern's match, those with the least hashes.
 SAMPLE_DOCUMENTS = 400
 MERGE_CONFIDENCE = 0.05
+#: The share of distinct other tokens, one at least, that may pass for credentials.
+FALSE_SHARE = 0.05
 LEAST_TOKEN = 16
 
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
@@ -136,6 +141,10 @@ class Automaton:
         return total / max(1, len(token))
 
 
+def _false_count(n: int) -> int:
+    return max(1, int(n * FALSE_SHARE))
+
+
 @dataclass
 class SecretFormats:
     """The automata of credentials and of other tokens, and how much better the first must fit."""
@@ -155,12 +164,32 @@ class SecretFormats:
         secret = [s for s in secret if len(s) >= LEAST_TOKEN]
         if len(secret) < 10:
             return None
-        formats = SecretFormats(Automaton.infer(secret), Automaton.infer(other), 0.0)
-        own = sorted(formats.gain(s) for s in secret)
-        highest = max(map(formats.gain, other), default=0.0)
-        formats.margin = max(own[len(own) // 10], highest + 0.1, 0.5)
+        formats = SecretFormats._fitted(secret, other)
+        own, others = SecretFormats._unseen_gains(secret, other)
+        passed = _false_count(len(others))
+        bar = others[-1 - passed] + 0.1 if len(others) > passed else 0.0
+        formats.margin = max(own[len(own) // 10], bar, 0.5)
         return formats
 
+    @staticmethod
+    def _fitted(secret: list[str], other: list[str]) -> SecretFormats:
+        """Both automata, the second without the tokens that the first fits best."""
+        likely = Automaton.infer(secret)
+        ranked = sorted(dict.fromkeys(other), key=likely.fit)
+        doubtful = set(ranked[len(ranked) - _false_count(len(ranked)) :]) if ranked else set()
+        return SecretFormats(likely, Automaton.infer([t for t in other if t not in doubtful]), 0.0)
+
+    @staticmethod
+    def _unseen_gains(secret: list[str], other: list[str]) -> tuple[list[float], list[float]]:
+        """The sorted gains of distinct credentials and other tokens, each by the automata of the other half."""
+        kinds = [list(dict.fromkeys(secret)), list(dict.fromkeys(other))]
+        gains: tuple[list[float], list[float]] = ([], [])
+        for half in (0, 1):
+            fitted = SecretFormats._fitted(*(k[half::2] for k in kinds))
+            for found, k in zip(gains, kinds, strict=True):
+                found += map(fitted.gain, k[1 - half :: 2])
+        return sorted(gains[0]), sorted(gains[1])
+
     def gain(self, token: str) -> float:
         return self.secret.fit(token) - self.other.fit(token)
 

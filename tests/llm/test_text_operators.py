@@ -223,3 +223,11 @@ def test_inferred_formats_find_unnamed_credentials():
     found = sum(bool(secrets.secret_spans(t, formats)) for t in unnamed)
     assert found >= 40
     assert not any(secrets.secret_spans(f"release-2024.{k}.notes.txt {prose(k, 50)}", formats) for k in range(100, 200))
+
+
+def test_unnamed_credentials_in_the_sample_do_not_hide_others():
+    texts = [f"{prose(k, 30)} secret: {fake_key(k)} release-2024.{k}.notes.txt build_{k}_of_the_day" for k in range(100)]
+    texts[:10] = [f"{t} see {fake_key(5000 + k)}" for k, t in enumerate(texts[:10])]
+    formats = secrets.SecretFormats.learn(texts)
+    assert sum(bool(secrets.secret_spans(f"see {fake_key(1000 + k)} there", formats)) for k in range(50)) >= 45
+    assert not any(secrets.secret_spans(f"release-2024.{k}.notes.txt build_{k}_of_the_day", formats) for k in range(100, 200))
