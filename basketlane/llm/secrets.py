@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "format")
-#: The automata learn from at most this many documents with a pattern's match, those with the least hashes.
+#: The automata learn from at most this many documents with a long credential, those with the least hashes.
 SAMPLE_DOCUMENTS = 400
 MERGE_CONFIDENCE = 0.05
 #: The share of distinct other tokens, one at least, that may pass for credentials.
@@ -35,6 +35,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.=@-])[A-Za-z0-9+/_.=-]{%d,}+(?![@])" % LEAST_TOKEN)
 _DIGIT = re.compile(r"[0-9]")
+#: For Spark: a text in which one of the patterns finds a value of LEAST_TOKEN or more characters.
+_LONG_VALUE = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{%d}|AKIA[A-Z0-9]{16}|[0-9a-f]{24}""" % LEAST_TOKEN
 _CLASSES = str.maketrans(
     {c: "d" for c in "0123456789"} | {chr(97 + i): "x" if i < 6 else "a" for i in range(26)} | {chr(65 + i): "X" if i < 6 else "A" for i in range(26)}
 )
@@ -159,7 +161,7 @@ class SecretFormats:
         secret, other = [], []
         for text in texts:
             spans = pattern_spans(text)
-            secret += [re.split(r"[:='\"\x20]", text[a:b])[-1] for a, _, b in spans]
+            secret += [_ASSIGN.match(text, a)[2] if KINDS[k] == "assign" else text[a:b] for a, k, b in spans]
             other += [text[a:b] for a, b in tokens(text) if not any(a < end and start < b for start, _, end in spans)]
         secret = [s for s in secret if len(s) >= LEAST_TOKEN]
         if len(secret) < 10:
@@ -206,10 +208,8 @@ def secret_spans(text: str | None, formats: SecretFormats | None) -> list[Span]:
 
 
 def learn_formats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> SecretFormats | None:
-    """The formats in a sample of at most ``SAMPLE_DOCUMENTS`` documents that name or hold a credential."""
-    text = F.col(text_col)
-    hint = text.contains("AKIA") | text.rlike("(?i)passw(?:or)?d|secret|token|api_?key") | text.rlike("[0-9a-f]{24}")
-    chosen = docs.where(hint).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS)
+    """The formats in a sample of at most ``SAMPLE_DOCUMENTS`` documents that hold a long credential."""
+    chosen = docs.where(F.col(text_col).rlike(_LONG_VALUE)).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS)
     rows = docs.join(F.broadcast(chosen.distinct()), id_col, "left_semi").select(id_col, text_col).collect()
     return SecretFormats.learn([r[1] for r in sorted(rows) if r[1]])
 

@@ -231,3 +231,11 @@ def test_unnamed_credentials_in_the_sample_do_not_hide_others():
     formats = secrets.SecretFormats.learn(texts)
     assert sum(bool(secrets.secret_spans(f"see {fake_key(1000 + k)} there", formats)) for k in range(50)) >= 45
     assert not any(secrets.secret_spans(f"release-2024.{k}.notes.txt build_{k}_of_the_day", formats) for k in range(100, 200))
+
+
+def test_formats_are_learned_where_prose_names_secrets(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "SAMPLE_DOCUMENTS", 30)
+    texts = [f"the secret token of {prose(k, 9)}" for k in range(600)] + [f"token = '{fake_key(k)}=='" for k in range(30)]
+    formats = secrets.learn_formats(documents(spark, texts))
+    assert formats is not None
+    assert secrets.secret_spans(f"see {fake_key(1000)}== there", formats)
