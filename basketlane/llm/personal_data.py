@@ -3,7 +3,7 @@
 Everything is a Column expression. A pattern's matches are read twice, as the matches and as the
 pieces between them, and the running length of both gives each match its place. The four plain
 kinds (email, ip, card, phone) are kept whenever their own check holds; the score only says how
-sure the finding is. ``iban`` needs a valid remainder by 97. ``national_id`` looks like many other
+sure the finding is. ``iban`` needs its country's length and a valid remainder by 97. ``national_id`` looks like many other
 numbers, so it needs a context word shortly before it.
 """
 
@@ -20,6 +20,29 @@ CONTEXT_GAIN = 0.3
 LEAST_SCORE = 0.5
 
 _SPANS = "array<struct<start: int, place: int, kind: string, stop: int, score: double>>"
+#: Lengths of account numbers (IBAN) by country, without spaces.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_KNOWN = "|".join(c for names in _IBAN_COUNTRIES.values() for c in names.split())
+_IBANS = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in _IBAN_COUNTRIES.items())
 _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 
@@ -54,13 +77,18 @@ def passes_mod97(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. ``hint`` is a quick test that every text with a match passes."""
+    """A kind of personal data. ``hint`` is a quick test that every text with a match passes.
+
+    With ``head``, the pattern matches that many characters and reads the value ahead as its group, so
+    a wrong candidate can't hide a right one that starts within it.
+    """
 
     name: str
     pattern: str
     hint: str
     context: str
     score: float
+    head: int = 0
 
     def confirmed(self, value: Column) -> Column:
         if self.name == "ip":
@@ -78,14 +106,21 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "[0-9][.][0-9]", "ip|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9][ -]?[0-9]", "card|visa|credit|pay", 0.6),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", "phone|tel|call|mobile|fax", 0.6),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", "[A-Z]{2}[0-9]{2}", "iban|account|bank", 0.6),
+    Kind(
+        "iban",
+        rf"\b(?=((?:{_IBANS}|(?!{_KNOWN})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}+)\b))[A-Z]{{2}}[0-9]{{2}}",
+        "[A-Z]{2}[0-9]{2}",
+        "iban|account|bank",
+        0.6,
+        head=4,
+    ),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]", "ssn|social|security|national|identity", 0.3),
 )
 
 
 def _found(text: Column, kind: Kind, place: int) -> Column:
     """The kind's confirmed spans in a text."""
-    values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.head else 0))
     pieces = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(values))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
@@ -96,7 +131,8 @@ def _found(text: Column, kind: Kind, place: int) -> Column:
         score = F.lit(kind.score) + F.when(near, CONTEXT_GAIN).otherwise(0.0)
         span = F.struct(begin.alias("start"), F.lit(place).alias("place"), F.lit(kind.name).alias("kind"), end.alias("stop"), score.alias("score"))
         good = kind.confirmed(pair["value"]) & (score >= LEAST_SCORE)
-        return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+        after = begin + kind.head if kind.head else end
+        return F.struct(after.alias("at"), F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
     pairs = F.zip_with(pieces, values, lambda p, v: F.struct(p.alias("piece"), v.alias("value")))
     spans = F.aggregate(pairs, start, step, lambda done: done["spans"])

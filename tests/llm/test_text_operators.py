@@ -169,6 +169,26 @@ def test_checksums_context_and_masking(spark):
     assert out.columns == docs.columns
 
 
+def test_account_numbers_next_to_capitals_and_digits(spark):
+    # Published example account numbers.
+    german, british, belgian = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68539007547034"
+    texts = [
+        f"{german} BIC: COBADEFF",
+        f"{british} The bank",
+        f"{german} {british} {belgian} {german}",
+        f"BE12 IBAN {german}, BE12 IBAN DE89 3704 0044 0532 0130 00 2024",
+        f"{german}0 {german}X",
+    ]
+    out = personal.mask_personal_data(documents(spark, texts)).orderBy("doc_id")
+    assert [r.text for r in out.collect()] == [
+        "<iban> BIC: COBADEFF",
+        "<iban> The bank",
+        "<iban> <iban> <iban> <iban>",
+        "BE12 IBAN <iban>, BE12 IBAN <iban> 2024",
+        texts[4],
+    ]
+
+
 def test_mixing_meets_the_weights(spark):
     docs = spark.range(20_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 == 0, "small").when(F.col("id") % 10 < 9, "large").alias("source"), F.lit(1).alias("times")
