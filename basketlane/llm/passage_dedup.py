@@ -5,7 +5,8 @@ of the next byte, so it depends on the last 16 bytes only. A chunk may end where
 ``CUT_BITS`` zero bits at the top, unless another such place lies less than ``LEAST_BYTES`` before.
 Both rules look at nearby bytes alone, so an insertion changes the chunks around it and no others.
 Chunks are matched by digest. Neighbouring repeated chunks form a stretch; one of fewer than
-``LEAST_WORDS`` words is dropped as chance. A common passage of 50 words loses the part of a chunk
+``LEAST_WORDS`` words is dropped as chance, unless it has ``LEAST_CHARS`` characters: some scripts
+don't part words. A common passage of 50 words loses the part of a chunk
 at either end and stays above that.
 """
 
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlane.llm.text_arrays import span_hashes, text_slices
+from basketlane.llm.text_arrays import SPACE, span_hashes, text_slices
 
 CUT_BITS = 4
 LEAST_BYTES = 16
 LEAST_WORDS = 12
+LEAST_CHARS = 60
 
 _GEAR = np.random.default_rng(6).integers(0, 2**32, 256, dtype=np.uint32)
 _CHUNKS = "array<struct<digest: long, start: int, stop: int, words: int>>"
@@ -37,7 +39,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunks(texts: pa.Array) -> pa.Array:
-    """Each text's chunks in order: digest, span in code points, and number of spaces or line breaks."""
+    """Each text's chunks in order: digest, span in code points, and number of white space characters."""
     parts: list[list[np.ndarray]] = [[], [], [], []]
     sizes = [np.zeros(1, np.int64)]
     for data, offsets in text_slices(texts):
@@ -47,7 +49,7 @@ def chunks(texts: pa.Array) -> pa.Array:
         edges = np.union1d(cut, offsets)
         start, stop = edges[:-1], edges[1:]
         letters = np.concatenate([[0], np.cumsum(first_byte[:-1])])
-        gaps = np.concatenate([[0], np.cumsum((data == 32) | (data == 10))])
+        gaps = np.concatenate([[0], np.cumsum(SPACE[data])])
         text = np.searchsorted(offsets, start, "right") - 1
         before = letters[offsets[text]]
         parts[0].append(span_hashes(data, start, stop).view(np.int64))
@@ -100,6 +102,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             F.min("first_doc_id").alias("first_doc_id"),
         )
         .withColumn("stretch_words", F.sum("n_words").over(stretch))
-        .where(F.col("stretch_words") >= LEAST_WORDS)
+        .withColumn("stretch_chars", F.sum(F.col("stop") - F.col("start")).over(stretch))
+        .where((F.col("stretch_words") >= LEAST_WORDS) | (F.col("stretch_chars") >= LEAST_CHARS))
         .select("doc_id", "start", "stop", "n_words", "first_doc_id", "kept")
     )

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[32, *range(9, 14)]] = True
 _STEP = 0x9E3779B97F4A7C15
 _BYTE_VALUE = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
@@ -69,7 +69,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text (and the end) the index of its first word."""
-    space = _SPACE[data]
+    space = SPACE[data]
     begin = ~space
     last = ~space
     begin[1:] &= space[:-1]

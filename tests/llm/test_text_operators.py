@@ -107,6 +107,15 @@ def test_a_passage_after_a_known_header_keeps_one_copy(spark):
     assert [header[80:-80] in t for t in left] == [True, False, False]
 
 
+def test_repeated_passages_without_spaces(spark):
+    rng = random.Random(70)
+    signs = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n))  # made-up text in Chinese characters
+    tabbed, chinese = prose(71, 60).replace(" ", "\t"), signs(200)
+    texts = [f"{prose(72, 30)} {tabbed}", f"{tabbed} {prose(73, 30)}", signs(90) + chinese, chinese + signs(90)]
+    found = passage_dedup.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.first_doc_id, r.kept) for r in found) == [(0, 0, True), (1, 0, False), (2, 2, True), (3, 2, False)]
+
+
 @pytest.mark.parametrize("text", ["", None, "a b c a b c a b c", "one\n\none\n two\none", "é ü x # $5", "w " * 70])
 def test_quality_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
