@@ -48,7 +48,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every passage that stands in more than one document."""
+    """Every passage that stands in more than one place."""
     return passage_dedup.repeated_passages(table(spark, folder, "documents"))
 
 

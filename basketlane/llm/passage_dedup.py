@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, found by content-defined chunking.
+"""Passages that repeat across or within documents, found by content-defined chunking.
 
 A gear hash rolls over the bytes of a text: each step shifts the hash by two bits and adds the value
 of the next byte, so it depends on the last 16 bytes only. A chunk may end where the hash has
@@ -25,7 +25,7 @@ LEAST_WORDS = 12
 LEAST_CHARS = 60
 
 _GEAR = np.random.default_rng(6).integers(0, 2**32, 256, dtype=np.uint32)
-_CHUNKS = "array<struct<digest: long, start: int, stop: int, words: int>>"
+_CHUNKS = "array<struct<digest: long, start: int, stop: int, words: int, again: boolean>>"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -39,8 +39,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunks(texts: pa.Array) -> pa.Array:
-    """Each text's chunks in order: digest, span in code points, and number of white space characters."""
-    parts: list[list[np.ndarray]] = [[], [], [], []]
+    """Each text's chunks in order: digest, span in code points, number of white space characters, and
+    whether the text has the same chunk before."""
+    parts: list[list[np.ndarray]] = [[], [], [], [], []]
     sizes = [np.zeros(1, np.int64)]
     for data, offsets in text_slices(texts):
         first_byte = np.append((data & 0xC0) != 0x80, True)
@@ -52,14 +53,19 @@ def chunks(texts: pa.Array) -> pa.Array:
         gaps = np.concatenate([[0], np.cumsum(SPACE[data])])
         text = np.searchsorted(offsets, start, "right") - 1
         before = letters[offsets[text]]
-        parts[0].append(span_hashes(data, start, stop).view(np.int64))
+        digest = span_hashes(data, start, stop).view(np.int64)
+        alike = np.lexsort((digest, text))
+        again = np.zeros(len(digest), bool)
+        again[alike[1:]] = (np.diff(digest[alike]) == 0) & (np.diff(text[alike]) == 0)
+        parts[0].append(digest)
         parts[1].append(letters[start] - before)
         parts[2].append(letters[stop] - before)
         parts[3].append(gaps[stop] - gaps[start])
+        parts[4].append(again)
         sizes.append(np.bincount(text, minlength=len(offsets) - 1))
     join = lambda arrays, kind: pa.array(np.concatenate([*arrays, np.zeros(0, np.int64)]).astype(kind))
-    fields = [join(parts[0], np.int64), *(join(p, np.int32) for p in parts[1:])]
-    rows = pa.StructArray.from_arrays(fields, ["digest", "start", "stop", "words"])
+    fields = [join(parts[0], np.int64), *(join(p, np.int32) for p in parts[1:4]), join(parts[4], bool)]
+    rows = pa.StructArray.from_arrays(fields, ["digest", "start", "stop", "words", "again"])
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), rows)
 
 
@@ -68,8 +74,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``first_doc_id`` and ``kept``.
 
     ``start`` and ``stop`` count code points (end exclusive), ``n_words`` is approximate.
-    ``kept`` is true where all of the passage stands in its first document, and false where it can be
-    cut out: a repeated stretch is split where that changes, so cutting leaves one copy of everything.
+    ``kept`` is true in the first place of the first document, and false where the passage can be cut
+    out: a repeated stretch is split where that changes, so cutting leaves one copy of everything.
     ``first_doc_id`` is the smallest id that holds a part of the passage. Null or empty texts have no
     passages. Documents without repeated passages have no row. The case of A-Z is ignored. A null id
     takes no part.
@@ -78,8 +84,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chunk = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("doc_id"), split).select("doc_id", "c.*")
     repeated = (
         chunk.groupBy("digest")
-        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-        .where("first_doc_id < last_doc_id")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.max("again").alias("twice"))
+        .where("first_doc_id < last_doc_id or twice")
         .select("digest", "first_doc_id")
     )
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
@@ -89,7 +95,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     stretch = Window.partitionBy("doc_id", "stretch")
     return (
         chunk.join(repeated, "digest")
-        .withColumn("kept", F.col("first_doc_id") == F.col("doc_id"))
+        .withColumn("kept", (F.col("first_doc_id") == F.col("doc_id")) & ~F.col("again"))
         .withColumn("apart", apart)
         .withColumn("turned", turned)
         .withColumn("stretch", F.count_if("apart").over(so_far))

@@ -107,6 +107,14 @@ def test_a_passage_after_a_known_header_keeps_one_copy(spark):
     assert [header[80:-80] in t for t in left] == [True, False, False]
 
 
+def test_copies_within_a_document_are_cut(spark):
+    inner, shared = prose(80, 60), prose(81, 60)
+    texts = [f"{inner} {prose(82, 30)} {inner} {shared} {prose(83, 30)} {shared}", f"{prose(84, 30)} {shared}"]
+    left = without_cut_passages(spark, texts)
+    assert [t.count(inner[80:-80]) for t in left] == [1, 0]
+    assert [t.count(shared[80:-80]) for t in left] == [1, 0]
+
+
 def test_repeated_passages_without_spaces(spark):
     rng = random.Random(70)
     signs = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n))  # made-up text in Chinese characters
