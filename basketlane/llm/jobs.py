@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlane.llm import language, mixing, near_dedup, neighbours, passage_dedup, pieces, quality, secrets, toxicity
+from basketlane.llm import benchmark_overlap, language, mixing, near_dedup, neighbours, passage_dedup, pieces, quality, secrets, toxicity
 from basketlane.llm import personal_data as personal
 
 
@@ -72,3 +72,17 @@ def language_guesses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates and whether it is the one to keep."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark's items, and in how many of them."""
+    found = benchmark_overlap.benchmark_overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, h: n + h["stop"] - h["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )

@@ -67,9 +67,12 @@ def span_hashes(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
     return mix((sums[stop] - sums[start]) * back[start] + (stop - start).astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text (and the end) the index of its first word."""
-    space = SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text (and the end) the index of its first word.
+
+    ``apart`` tells for each byte value whether it parts words.
+    """
+    space = apart[data]
     begin = ~space
     last = ~space
     begin[1:] &= space[:-1]
