@@ -8,6 +8,8 @@ location, and return their report or result afterwards.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlane.operators import (
@@ -22,6 +24,7 @@ from basketlane.operators import (
     orders,
     products,
     quality,
+    reports,
     revenue,
 )
 from basketlane.operators import validation as V
@@ -473,6 +476,28 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return refresh.daily_refresh(spark, raw_load_tables(spark, root), _out(spark, "daily_refresh", out))
 
 
+def repeated_refresh(
+    spark: SparkSession, root: str, out: str | None = None, first_until: date = date(2023, 12, 31)
+) -> DataFrame:
+    """Refreshes one store from the exports up to ``first_until`` and then from all; one row per run."""
+    return refresh.repeated_refresh(spark, raw_load_tables(spark, root), _out(spark, "repeated_refresh", out), first_until)
+
+
+def monthly_shop_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Refreshes the stored tables and reports sign-ups, activity and sales per month from that one load."""
+    store = refresh.refresh_storable(spark, raw_load_tables(spark, root), _out(spark, "monthly_shop_report", out))
+    return reports.monthly_shop_report(*(store.read(t) for t in ("users", "orders", "order_items", "events")))
+
+
+def stored_analytics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Refreshes the stored tables and publishes the standing reports over that one load as table ``metrics``."""
+    store = refresh.refresh_storable(spark, raw_load_tables(spark, root), _out(spark, "stored_analytics", out))
+    metrics = reports.standing_metrics(*(store.read(t) for t in ("users", "products", "orders", "order_items", "events")))
+    with TableStore(spark, store.root).change() as change:
+        change.replace("metrics", metrics)
+    return change.read("metrics")
+
+
 def export_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Writes daily_revenue.csv (oldest day first) and returns the exported rows."""
     daily = revenue.daily_revenue(clean(spark, root, "shop_orders"))

@@ -2,7 +2,8 @@
 
 Batches already answered in an earlier run are skipped (a batch id is ingested once, however
 often it is delivered). New events are numbered after the largest stored event id, in order of
-arrival, batch id and position, and appended together with the reject records and answers.
+arrival, batch id and position. Events, reject records and answers are appended in one commit, so a run
+that stops half-way leaves nothing behind and can be repeated.
 """
 
 from __future__ import annotations
@@ -43,8 +44,9 @@ def ingest(
     rejects = elems.where(F.size("errors") > 0).join(kept_ids, "batch_id", "left_semi").select(
         "batch_id", "index", F.to_json(F.col("e")).alias("event"), "errors"
     )
-    store.append("events", numbered.select(*EVENT_COLUMNS))
-    store.append("intake_rejects", rejects)
-    store.append("intake_answers", report)
+    with store.change() as change:
+        change.append("events", numbered.select(*EVENT_COLUMNS))
+        change.append("intake_rejects", rejects)
+        change.append("intake_answers", report)
     elems.unpersist()
     return report

@@ -36,14 +36,22 @@ class BatchState:
             .parquet(self.path(name))
         )
 
-    def read(self, name: str, schema: str, before: int | None = None) -> DataFrame:
-        """Dataset ``name`` (all batches, or those before ``before``), without the batch column."""
+    def batches(self, name: str) -> list[int]:
+        """The ids of the batches that have rows in dataset ``name``."""
+        p = self._path(self.path(name))
+        found = [st.getPath().getName() for st in self._fs.listStatus(p)] if self._fs.exists(p) else []
+        return sorted(int(n.removeprefix(f"{BATCH}=")) for n in found if n.startswith(f"{BATCH}="))
+
+    def read(self, name: str, schema: str, before: int | None = None, besides: int | None = None) -> DataFrame:
+        """Dataset ``name`` (all batches, those before ``before``, or those besides one), without the batch column."""
         p = self._path(self.path(name))
         if not self._fs.exists(p):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(f"{schema}, {BATCH} bigint").parquet(self.path(name))
         if before is not None:
             df = df.where(F.col(BATCH) < before)
+        if besides is not None:
+            df = df.where(F.col(BATCH) != besides)
         return df.drop(BATCH)
 
 

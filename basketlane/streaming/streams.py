@@ -129,24 +129,39 @@ def feed_file_stream(
     spark: SparkSession, source: str, jobs: DataFrame, folder: str, max_files: int | None = None
 ) -> DataFrame:
     """Feed-file processing over files arriving as a stream; each file is audited and routed
-    once. Returns every streamed file's status."""
+    once. Returns every streamed file's status.
+
+    A file whose run hasn't ended when it arrives stays waiting. Each start of the job first takes up the
+    files whose runs have ended since, as a batch with a negative id of its own.
+    """
     state = BatchState(spark, f"{folder}/state")
     files_schema = RAW_SCHEMAS["feed_files"]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = state.read("files", files_schema, before=batch_id).select("file_name")
-        fresh = batch.dropDuplicates(["file_name"]).join(earlier, "file_name", "left_anti")
-        state.write("files", fresh, batch_id)
-        done = fresh.join(feeds.finished_runs(jobs).select("file_name").distinct(), "file_name", "left_semi")
+    def settle(files: DataFrame, batch_id: int) -> None:
+        """Audits and routes those of ``files`` that have a completed run and no audit yet."""
+        audited = state.read("audit", "file string", besides=batch_id).select(F.col("file").alias("file_name"))
+        due = feeds.finished_runs(jobs).select("file_name").distinct().join(audited, "file_name", "left_anti")
+        done = files.join(due, "file_name", "left_semi")
         audit = feeds.feed_job_audit(done, jobs)
-        state.write("audit", audit, batch_id)
         routed = done.join(audit.select(F.col("file").alias("file_name"), "input_processor.status"), "file_name")
         state.write(
             "routed",
             routed.select("file_name", "content", F.when(F.col("status") == "error", "error").otherwise("ok").alias("destination")),
             batch_id,
         )
+        state.write("audit", audit, batch_id)  # last: a stopped sweep is repeated under the same id
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = state.read("files", files_schema, before=batch_id).select("file_name")
+        fresh = batch.dropDuplicates(["file_name"]).join(earlier, "file_name", "left_anti")
+        state.write("files", fresh, batch_id)
+        settle(fresh, batch_id)
+        state.write("settled", spark.range(1), batch_id)
 
+    settled = state.batches("settled")
+    if settled:  # a batch that was stopped half-way is repeated by the stream itself
+        arrived = spark.read.schema(f"{files_schema}, batch bigint").parquet(state.path("files"))
+        settle(arrived.where(F.col("batch").isin(settled)).drop("batch"), min(0, *state.batches("audit"), 0) - 1)
     stream = file_stream(spark, source, "feed_files", files_schema, max_files)
     run_available(stream, handle, f"{folder}/checkpoint")
     return feeds.feed_file_processing(state.read("files", files_schema), jobs)

@@ -25,9 +25,9 @@ def test_load_writes_quarantine_per_file_and_refuses_broken_rows(spark, scratch_
     root = data_dir("sf0.01")
     accepted = jobs.load_users(spark, root, scratch_dir)
     assert accepted.count() == 971
-    folders = glob.glob(os.path.join(scratch_dir, "quarantine", "users", "v000001", "file=invalid_users_*"))
-    assert folders, "rejected users are quarantined per source file"
-    rows = duckdb.sql(f"SELECT * FROM read_csv('{scratch_dir}/quarantine/users/v000001/*/*.csv', header=true)").fetchall()
+    files = glob.glob(os.path.join(scratch_dir, "quarantine", "users", "v000001", "invalid_users_*.csv"))
+    assert files, "rejected users are quarantined per source file"
+    rows = duckdb.sql(f"SELECT * FROM read_csv('{scratch_dir}/quarantine/users/v000001/*.csv', header=true)").fetchall()
     assert len(rows) == 1020 - 971
     # some accepted names are longer than the stored limit, so nothing is appended
     assert TableStore(spark, f"{scratch_dir}/tables").read("users").count() == 0
