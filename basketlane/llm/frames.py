@@ -9,6 +9,7 @@ from basketlane.session import shared_dir
 
 BROADCAST_ROWS = 1_000_000
 CHOICE_PARTS = 64
+BATCH_BYTES = "2m"
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,6 +18,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """The same rows, after limiting what the session hands to a Python worker at once to ``BATCH_BYTES``.
+
+    Whole texts are large: by default a batch may have 64 MB, which both sides hold several times over.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table of few, narrow columns, marked for broadcast only if it has at most ``rows`` rows.
 

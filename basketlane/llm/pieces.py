@@ -16,6 +16,7 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -172,8 +173,6 @@ class Vocabulary:
                 tables.stands.clear()
             known |= self.encode_words(sorted(new), tables)
             packed += [None if t is None else literal.join(b"".join(map(known.__getitem__, part)) for part in t) for t in split]
-        known.clear()  # a worker that waits for its next task holds the vocabulary's tables alone
-        tables.stands.clear()
         sizes = [0 if p is None else len(p) // 4 for p in packed]
         ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
         values = pa.array(np.frombuffer(b"".join(p for p in packed if p), np.int32))
@@ -185,13 +184,20 @@ class Vocabulary:
         texts = (None if ids is None else b"".join(map(surface, ids)).decode("utf-8", "replace") for ids in map(_listed, pieces))
         return pa.array([t if t is None else t.removeprefix(" ") for t in texts], pa.string())
 
-
     def encode_and_check(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text, and whether they decode to the same text."""
         pieces = self.encode(texts)
         same = pc.equal(self.decode(pieces), texts.cast(pa.string())).fill_null(True)
         return pa.StructArray.from_arrays([pieces, same], ["pieces", "restored"])
 
+    def forget(self) -> None:
+        """Frees known words, so that a worker waiting for its next task holds the vocabulary's tables alone."""
+        tables = _tables.get(self.name)
+        if tables:
+            tables.words.clear()
+            tables.stands.clear()
+        pa.default_memory_pool().release_unused()
+
 
 class Tables:
     """What a Python worker keeps for one vocabulary: a trie of the pieces read backwards, how
@@ -272,9 +278,21 @@ def _listed(ids: pa.ListScalar) -> list[int] | None:
     return ids.values.to_numpy(zero_copy_only=False).tolist() if ids.is_valid else None
 
 
+def _per_task(vocabulary: Vocabulary, convert: Callable[[pa.Array], pa.Array]) -> Callable:
+    """``convert`` over all batches of a task, with known words kept from one to the next."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        try:
+            yield from map(convert, batches)
+        finally:
+            vocabulary.forget()
+
+    return run
+
+
 def encoded(text: str | Column, vocabulary: Vocabulary) -> Column:
     """The piece ids of a text column; a null text has null ids, an empty one none."""
-    return F.arrow_udf(vocabulary.encode, "array<int>")(text)
+    return F.arrow_udf(_per_task(vocabulary, vocabulary.encode), "array<int>")(text)
 
 
 def decoded(pieces: str | Column, vocabulary: Vocabulary) -> Column:
@@ -284,6 +302,7 @@ def decoded(pieces: str | Column, vocabulary: Vocabulary) -> Column:
 
 def encoded_documents(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``pieces``, ``n_pieces`` and ``restored`` (decoding gave the text back)."""
-    once = F.arrow_udf(vocabulary.encode_and_check, "pieces array<int>, restored boolean").asNondeterministic()  # else it might run per column
+    task = _per_task(vocabulary, vocabulary.encode_and_check)
+    once = F.arrow_udf(task, "pieces array<int>, restored boolean").asNondeterministic()  # else it might run per column
     rows = docs.select(F.col(id_col).alias("doc_id"), once(text_col).alias("e"))
     return rows.select("doc_id", "e.pieces", F.coalesce(F.size("e.pieces"), F.lit(0)).alias("n_pieces"), "e.restored")
