@@ -2,8 +2,9 @@
 
 Hard rules reject a document by itself: too few words, or too many words in repeated three-word
 windows. Soft rules (symbols, repeated lines) also fail for honest pages, so they reject only
-where the host fails often. A host's failure rate is shrunk towards the rate of all hosts by a
-beta prior fitted to the hosts' rates, so a host with few documents isn't judged by chance.
+where the host fails more often than documents do in general. A host's failure rate is shrunk towards
+that common rate by a beta prior fitted to the hosts' rates, so a host with few documents isn't judged by
+chance, and where the rates differ no more than by chance, no host is worse than another.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ LEAST_WORDS = 50
 REPEAT_PERCENT = 50
 SYMBOLS_PER_100_WORDS = 10
 REPEATED_LINES_PER_100_WORDS = 2
-HOST_FAILURE_RATE = 0.05
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
@@ -57,10 +57,10 @@ def measure_texts(texts: pa.Array) -> pa.Array:
 
 
 def host_verdicts(judged: DataFrame) -> DataFrame:
-    """(host, doubtful) from rows with ``host`` and ``failed``.
+    """(host, rate, doubtful) from rows with ``host`` and ``failed``.
 
-    The prior's mean and strength are the moments of the hosts' rates. If these don't differ more
-    than chance allows, the prior is as strong as all documents and every host has the common rate.
+    ``rate`` is the share of failed documents after shrinking. The prior's mean and strength are the
+    moments of the hosts' rates. A host is doubtful if its rate is above the mean.
     """
     hosts = judged.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("bad"))
     rate = F.col("bad") / F.col("n")
@@ -68,14 +68,14 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
         (F.sum("bad") / F.sum("n")).alias("mean"),
         F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("spread"),
         F.avg(1 / F.col("n")).alias("noise"),
-        F.sum("n").alias("all"),
     )
     chance = F.col("mean") * (1 - F.col("mean"))
     true_spread = F.col("spread") - chance * F.col("noise")
-    strength = F.when(true_spread > 0, F.greatest(chance / true_spread - 1, F.lit(1.0))).otherwise(F.col("all"))
+    strength = F.when(true_spread > 0, F.greatest(chance / true_spread - 1, F.lit(1.0)))
     prior = moments.select("mean", strength.alias("strength"))
     shrunk = (F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))
-    return hosts.join(F.broadcast(prior)).select("host", (shrunk > HOST_FAILURE_RATE).alias("doubtful"))
+    rated = hosts.join(F.broadcast(prior)).withColumn("rate", F.coalesce(shrunk, "mean"))
+    return rated.select("host", "rate", (F.col("rate") > F.col("mean")).alias("doubtful"))
 
 
 def _measured(docs: DataFrame, text_col: str, host_col: str, *keep: Column) -> DataFrame:

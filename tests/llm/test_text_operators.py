@@ -145,6 +145,22 @@ def test_soft_failures_count_only_at_doubtful_hosts(spark):
     assert {r.doc_id for r in quality.good_documents(docs).collect()} == {i for i, k in kept.items() if k}
 
 
+def test_host_rates_are_shrunk_towards_the_common_rate(spark):
+    bad_of = {"a": (30, 40), "b": (5, 50), "c": (1, 2), "d": (20, 200), None: (0, 3)}
+    rows = [(host, i < bad) for host, (bad, n) in bad_of.items() for i in range(n)]
+    got = {r.host: (r.rate, r.doubtful) for r in quality.host_verdicts(spark.createDataFrame(rows, "host string, failed boolean")).collect()}
+    rates = [bad / n for bad, n in bad_of.values()]
+    mean = sum(bad for bad, _ in bad_of.values()) / len(rows)
+    spread = sum((r - sum(rates) / len(rates)) ** 2 for r in rates) / (len(rates) - 1)
+    true_spread = spread - mean * (1 - mean) * sum(1 / n for _, n in bad_of.values()) / len(rates)
+    strength = max(mean * (1 - mean) / true_spread - 1, 1)
+    for host, (bad, n) in bad_of.items():
+        rate = (bad + mean * strength) / (n + strength)
+        assert got[host] == (pytest.approx(rate), rate > mean)
+    alike = spark.createDataFrame([(f"h{i % 9}", i % 10 == 0) for i in range(900)], "host string, failed boolean")
+    assert not any(r.doubtful for r in quality.host_verdicts(alike).collect())
+
+
 def luhn(value: str) -> bool:
     d = [int(c) for c in re.sub("[^0-9]", "", value)][::-1]
     return 12 <= len(d) <= 19 and (sum(d[::2]) + sum(2 * x - 9 * (x > 4) for x in d[1::2])) % 10 == 0
