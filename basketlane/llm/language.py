@@ -8,7 +8,6 @@ classifier did on its learning texts. One classifier's error is made good by the
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +24,6 @@ DOCS_PER_LANGUAGE = 300
 CLEAR_MARGIN = 1.0
 FEATURES = 1 << 16
 
-_LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[b for b in range(128) if not chr(b).isalpha()]] = 32
@@ -107,19 +105,18 @@ class LanguageModel:
         ranked = np.sort(cost, 1)
         score = 1 / np.exp(ranked[:, :1] - ranked).sum(1)
         close = (ranked[:, 1] - ranked[:, 0] < CLEAR_MARGIN) if len(self.languages) > 1 else np.zeros(len(best), bool)
-        lettered = np.array([bool(t.is_valid and _LETTER.search(t.as_py())) for t in texts], bool)
+        lettered = np.array([bool(t.is_valid and any(map(str.isalpha, t.as_py()))) for t in texts], bool)
         langs = [self.languages[k] if ok else "und" for k, ok in zip(best, lettered, strict=True)]
         fields = [pa.array(langs, pa.string()), pa.array(np.where(lettered, score, 0.0)), pa.array(close | ~lettered)]
         return pa.StructArray.from_arrays(fields, ["lang", "score", "ambiguous"])
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
-    """A model from at most ``DOCS_PER_LANGUAGE`` texts of each non-null language."""
-    ids = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    ids = ids.select(F.col(id_col).alias("id"), F.col(lang_col).alias("class"))
-    chosen = chosen_per_class(ids, DOCS_PER_LANGUAGE).select("id", F.col("class").alias("of"))
-    texts = labelled.join(F.broadcast(chosen), (F.col(id_col) == F.col("id")) & (F.col(lang_col) == F.col("of")))
-    rows = texts.select(text_col, lang_col).collect()
+    """A model from at most ``DOCS_PER_LANGUAGE`` texts of each non-null language; rows that share an id
+    and language are chosen together."""
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("class"), F.col(text_col).alias("text"))
+    chosen = chosen_per_class(rows.where(F.col("class").isNotNull() & F.col("text").rlike(r"\p{L}")), DOCS_PER_LANGUAGE)
+    rows = rows.join(F.broadcast(chosen.dropDuplicates()), ["id", "class"]).select("text", "class").collect()
     return LanguageModel.learn([r[0] for r in rows], [r[1] for r in rows])
 
 

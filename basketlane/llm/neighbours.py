@@ -137,7 +137,7 @@ def _search_shard(k: int):
             for query_id, exact, met in zip(queries["query_id"][a : a + BATCH], q[a : a + BATCH].astype(float), near, strict=True):
                 met = met[met >= 0]
                 score = x[met].astype(float) @ exact
-                best = np.argsort(-score, kind="stable")[: k + 1]
+                best = np.flatnonzero(score >= np.sort(score)[-k - 1 :][:1])  # with all that tie for the last place
                 found = np.concatenate([ids[m] for m in met[best]])
                 scores = np.repeat(score[best], [len(ids[m]) for m in met[best]])
                 other = found != query_id

@@ -150,11 +150,14 @@ class ToxicityModel:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id") -> ToxicityModel:
-    """A model from at most ``DOCS_PER_CLASS`` labelled texts of each class; rows without a label or text don't count."""
+    """A model from at most ``DOCS_PER_CLASS`` labelled texts of each class.
+
+    Rows without a label or text don't count; every row of a chosen id does.
+    """
     labelled = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("class"))
     chosen = chosen_per_class(labelled, DOCS_PER_CLASS).select("id", F.col("class").alias("label"))
-    rows = docs.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), F.col(id_col) == F.col("id"))
-    rows = sorted(rows.select(F.xxhash64("id"), "id", text_col, "label").collect())
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    rows = sorted(texts.join(F.broadcast(chosen), "id").select(F.xxhash64("id"), "id", "text", "label").collect())
     return ToxicityModel.learn([r[2] for r in rows], [r[3] for r in rows])
 
 

@@ -27,6 +27,27 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identified(docs, nothing).collect()} == {"und"}
 
 
+def test_only_real_letters_make_a_language(spark):
+    model = language.LanguageModel.learn(["the cat", "der hund"], ["en", "de"])
+    docs = spark.createDataFrame([(0, "½ ² Ⅷ"), (1, "½ ж")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language.identified(docs, model).orderBy("doc_id").collect()] == [True, False]
+
+
+def test_learners_take_tables_with_clashing_columns(spark):
+    rows = [(i, "good day to all" if i % 2 else "rubbishy folk you are", "en" if i % 2 else "xx", i % 2, 0, 0, 0, "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int, id int, label int, of int, class string")
+    assert language.learn_languages(docs).languages == ["en", "xx"]
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic", "id", "label"))
+    assert toxicity.scored(docs.limit(0), model).count() == 0 and toxicity.scored(docs, model).count() == 40
+
+
+def test_neighbours_of_equal_score_come_by_id(spark):
+    rows = [(i, [1.0, float(i + 1)]) for i in range(60)] + [(100, [1.0, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(vectors, vectors.where("vec_id = 100")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(20))
+
+
 def test_any_two_codewords_differ_in_several_bits():
     for n in (4, 6, 40):
         codes = language.codewords(n)
