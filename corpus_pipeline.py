@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder) and works on all documents that the stage before it kept.
 ``run`` writes each stage's result to the shared folder and reads it back, so a lost executor costs
 part of one stage.
+
+Null and empty texts count as texts of no words, which the quality rules reject. Stages take what the one
+before left, which may be nothing. Of rows that repeat an id with near-duplicate texts one stays.
 """
 
 from __future__ import annotations
@@ -11,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlane.llm import mixing, near_dedup, personal_data, pieces, quality
+from basketlane.llm.frames import in_small_batches
 from basketlane.session import new_run_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return quality.good_documents(docs)
+    return quality.good_documents(in_small_batches(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return near_dedup.without_near_duplicates(docs)
+    return near_dedup.without_near_duplicates(in_small_batches(docs))
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encodes the texts as SentencePiece ids and checks that they decode to the same texts."""
-    return pieces.encoded_documents(docs, pieces.Vocabulary.load())
+    return pieces.encoded_documents(in_small_batches(docs), pieces.Vocabulary.load())
 
 
 STAGES = [
