@@ -44,7 +44,11 @@ def _events_array(body: Column) -> Column:
 
 
 def parsed_batches(batches: DataFrame) -> DataFrame:
-    """Distinct batches with ``arr`` (elements, or null for a body that is not a JSON array)."""
+    """Distinct batches with ``arr`` (elements, or null for a body that is not a JSON array).
+
+    Of a key that an object repeats the last value counts, for which the session is set.
+    """
+    batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return distinct_batches(batches).withColumn("arr", _events_array(F.col("body")))
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlane import jobs
-from basketlane.operators import reports
+from basketlane.operators import intake, reports
 from basketlane.plans import feed_runs, intake_runs, loads, refresh
 from basketlane.plans.store import Change, TableStore
 from basketlane.streaming import streams
@@ -136,6 +136,14 @@ def test_stopped_intake_stores_each_event_once(spark, scratch_dir, monkeypatch,
         assert [store.read(t).count() for t in ("events", "intake_rejects", "intake_answers")] == [1, 1, 1]
 
 
+def test_of_a_repeated_json_key_the_last_value_counts(spark):
+    body = '[{"user_id": 1, "event_type": "x", "event_type": "purchase", "event_timestamp": "2024-01-01"}]'
+    batches = spark.createDataFrame([(1, body), (2, '{"a": 1, "a": 2}')], "batch_id long, body string")
+    batches = batches.selectExpr("batch_id", "timestamp_ntz'2024-01-02' as received_at", "body")
+    assert canon(intake.event_batch_bodies(batches).select("batch_id", "accepted").collect()) == [(1, True), (2, False)]
+    assert [r["errors"] for r in intake.validate_event_payloads(batches).collect()] == [[]]
+
+
 def write_csv(path, header, rows, end="\n"):
     with open(path, "w", newline="", encoding="utf-8") as f:
         csv.writer(f, lineterminator=end).writerows([header, *rows])
