@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlane.operators import (
     approx,
+    attribution,
     behaviour,
     customers,
     feeds,
@@ -28,7 +29,7 @@ from basketlane.operators import (
     revenue,
 )
 from basketlane.operators import validation as V
-from basketlane.plans import feed_runs, intake_runs, loads, refresh
+from basketlane.plans import feed_runs, increments, intake_runs, loads, refresh
 from basketlane.plans.store import TableStore
 from basketlane.session import new_run_dir
 from basketlane.sources.raw import raw_table
@@ -328,6 +329,12 @@ def late_event_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per paid order: the channel, web or app, that its buyer used last in the seven days before."""
+    app_events = V.accepted(raw(spark, root, "app_events"), V.SPECS["user_events"])
+    return attribution.order_attribution(clean(spark, root, "shop_orders"), clean(spark, root, "user_events"), app_events)
+
+
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active users per day."""
     return approx.approx_daily_active_users(clean(spark, root, "user_events"))
@@ -483,6 +490,12 @@ def repeated_refresh(
     return refresh.repeated_refresh(spark, raw_load_tables(spark, root), _out(spark, "repeated_refresh", out), first_until)
 
 
+def incremental_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Loads the export files not loaded yet, one run per calendar quarter; one row per run and table."""
+    runs = increments.incremental_load(spark, raw_load_tables(spark, root), _out(spark, "incremental_load", out), "quarter")
+    return runs.withColumnRenamed("period", "quarter")
+
+
 def monthly_shop_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Refreshes the stored tables and reports sign-ups, activity and sales per month from that one load."""
     store = refresh.refresh_storable(spark, raw_load_tables(spark, root), _out(spark, "monthly_shop_report", out))

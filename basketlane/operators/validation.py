@@ -155,17 +155,17 @@ SPECS: dict[str, LoadSpec] = {
 }
 
 
-def annotate(raw: DataFrame, spec: LoadSpec, seen: dict[str, DataFrame] | None = None) -> DataFrame:
+def annotate(raw: DataFrame, spec: LoadSpec, seen: dict[str, DataFrame] | None = None, seq: str = "load_seq") -> DataFrame:
     """Every raw row with ``validation_errors`` (null when none) and ``is_valid``.
 
     ``seen`` optionally maps a unique column to key values held by rows loaded before ``raw``
-    (earlier micro-batches of a stream); a row holding such a value is a repeat too.
+    (earlier micro-batches of a stream); a row holding such a value is a repeat too. ``seq`` orders the rows.
     """
     df = raw
     checks: list[tuple[Column, str]] = []
     for i, (column, message) in enumerate(spec.unique):
         flag = f"__repeat_{i}"
-        df = flag_repeats(df, column, flag)
+        df = flag_repeats(df, column, flag, seq)
         if seen and column in seen:
             prior = seen[column].select(F.col(column).alias("__seen_k")).distinct().withColumn("__seen", F.lit(True))
             df = (

@@ -21,6 +21,8 @@ RAW_SCHEMAS: dict[str, str] = {
     "unit_price string, src_file string, load_seq bigint",
     "user_events": "event_id bigint, user_id bigint, event_type string, product_id bigint, "
     "event_timestamp string, src_file string, load_seq bigint",
+    "app_events": "event_id bigint, user_id bigint, event_type string, product_id bigint, "
+    "event_timestamp string, src_file string, load_seq bigint",
     "event_batches": "batch_id bigint, received_at timestamp_ntz, body string",
     "feed_files": "file_name string, arrived_at timestamp_ntz, content string",
     "feed_jobs": "job_id string, process_id string, file_name string, "

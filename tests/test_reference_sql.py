@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from basketlane import jobs
-from basketlane.operators import behaviour, customers, feeds, intake, integrity, orders, products, quality, revenue
+from basketlane.operators import attribution, behaviour, customers, feeds, intake, integrity, orders, products, quality, revenue
 from basketlane.operators import validation as V
 from conftest import canon, data_dir, duck
 
@@ -44,6 +44,7 @@ PAIRS = {
     "user_activity_daily": behaviour.USER_ACTIVITY_DAILY_SQL,
     "order_status_history": orders.ORDER_STATUS_HISTORY_SQL,
     "products_bought_together": products.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "order_attribution": attribution.ORDER_ATTRIBUTION_SQL,
     "user_sessions": behaviour.USER_SESSIONS_SQL,
     "late_event_report": behaviour.LATE_EVENT_REPORT_SQL,
     "validate_users": V.VALIDATE_USERS_SQL,
