@@ -80,7 +80,7 @@ def test_grouping_of_days_and_repeated_runs_change_nothing(spark, scratch_dir):
 
 @pytest.mark.parametrize("call", [2, 7])
 def test_interrupted_run_is_finished_by_the_next(spark, scratch_dir, monkeypatch, call):
-    increments.incremental_load(spark, exports(spark, ("0", "20240331")), scratch_dir)
+    increments.incremental_load(spark, exports(spark, ("0", "20240331")), scratch_dir, "year")
     before, real, calls = stored_rows(spark, scratch_dir), Change.append, []
 
     def stopping(*args):
@@ -93,8 +93,8 @@ def test_interrupted_run_is_finished_by_the_next(spark, scratch_dir, monkeypatch
         m.setattr(Change, "append", stopping)
         increments.incremental_load(spark, exports(spark), scratch_dir, "year")
     assert stored_rows(spark, scratch_dir) == before
-    increments.incremental_load(spark, exports(spark), scratch_dir)
-    increments.incremental_load(spark, exports(spark), f"{scratch_dir}/whole")
+    increments.incremental_load(spark, exports(spark), scratch_dir, "year")
+    increments.incremental_load(spark, exports(spark), f"{scratch_dir}/whole", "year")
     assert stored_rows(spark, scratch_dir) == stored_rows(spark, f"{scratch_dir}/whole")
 
 
