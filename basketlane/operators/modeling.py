@@ -8,17 +8,17 @@ interaction matrix in blocks instead of pairing products within users.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlane.functions.numbering import number_rows
+from basketlane.operators.best_matches import best_matches
+from basketlane.session import shared_dir
 
 FEATURES = [
     "views_7d", "carts_7d", "purchases_7d", "views_30d", "carts_30d", "purchases_30d",
@@ -95,21 +95,17 @@ def _dense_ids(values: DataFrame, column: str) -> DataFrame:
 
 
 def interactions(events: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Implicit feedback per (user, product): weighted views, carts, purchases and paid lines."""
+    """Implicit feedback per (user, product): weighted views, carts, purchases and paid lines, and whether
+    the user ``bought`` the product (a purchase event or a line of a paid order)."""
     weight = F.coalesce(*[F.when(F.col("event_type") == t, F.lit(w)) for t, w in INTERACTION_WEIGHTS.items()], F.lit(0.0))
     ev = events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        "user_id", "product_id", weight.alias("w")
+        "user_id", "product_id", weight.alias("w"), (F.col("event_type") == "purchase").alias("b")
     )
     paid = orders.where((F.col("status") == "paid") & F.col("user_id").isNotNull()).select("order_id", "user_id")
-    lines = items.join(paid, "order_id").select("user_id", "product_id", (F.col("quantity") * PAID_LINE_WEIGHT).cast("double").alias("w"))
-    return ev.unionByName(lines).groupBy("user_id", "product_id").agg(F.sum("w").alias("strength"))
-
-
-def bought_products(events: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Distinct (user, product) pairs with a purchase event or a line of a paid order."""
-    clicked = events.where(F.col("event_type") == "purchase").select("user_id", "product_id")
-    paid = orders.where(F.col("status") == "paid").select("order_id", "user_id")
-    return clicked.union(items.join(paid, "order_id").select("user_id", "product_id")).dropna().distinct()
+    lines = items.join(paid, "order_id").select(
+        "user_id", "product_id", (F.col("quantity") * PAID_LINE_WEIGHT).cast("double").alias("w"), F.lit(True).alias("b")
+    )
+    return ev.unionByName(lines).groupBy("user_id", "product_id").agg(F.sum("w").alias("strength"), F.max("b").alias("bought"))
 
 
 def product_recommendations(
@@ -118,32 +114,18 @@ def product_recommendations(
     """Per user with interactions: the ``k`` accepted products ALS scores highest, excluding
     products the user already bought (a purchase event or a paid order line).
 
-    A user who bought n products needs the best k + n from the model. Users are grouped by n in
-    powers of two, so the model is asked once per group and every user gets ``k`` if there are as many.
+    The tables are read once, into the stored interactions. ``best_matches`` finds the best products.
     """
-    strength = interactions(events, items, orders).join(products.select("product_id"), "product_id", "left_semi")
+    shared_dir(events.sparkSession)
+    strength = interactions(events, items, orders).join(products.select("product_id"), "product_id", "left_semi").checkpoint()
     uix, pix = _dense_ids(strength, "user_id"), _dense_ids(strength, "product_id")
-    ratings = strength.join(uix, "user_id").join(pix, "product_id")
+    ratings = strength.join(uix, "user_id").join(pix, "product_id").select("user_id_ix", "product_id_ix", "strength", "bought").checkpoint()
     als = ALS(
         userCol="user_id_ix", itemCol="product_id_ix", ratingCol="strength", implicitPrefs=True, rank=rank,
         maxIter=10, regParam=0.05, alpha=10.0, coldStartStrategy="drop", seed=7, checkpointInterval=5,
     )
     model = als.fit(ratings)
-    bought = bought_products(events, items, orders).join(uix, "user_id").join(pix, "product_id").select("user_id_ix", "product_id_ix")
-    bought = bought.checkpoint()
-    counts = uix.join(bought.groupBy("user_id_ix").count(), "user_id_ix", "left")
-    group = F.ceil(F.log2(F.coalesce("count", F.lit(0)) + 1)).cast("int")
-    grouped = counts.select("user_id_ix", group.alias("power")).checkpoint()
-    parts = [
-        model.recommendForUserSubset(grouped.where(F.col("power") == power), k + 2**power)
-        for (power,) in grouped.select("power").distinct().orderBy("power").collect()
-    ]
-    if not parts:
-        parts = [model.recommendForAllUsers(k)]
-    recs = reduce(DataFrame.union, parts).select("user_id_ix", F.explode("recommendations").alias("r")).select(
-        "user_id_ix", F.col("r.product_id_ix").alias("product_id_ix"), F.col("r.rating").alias("score")
-    )
-    fresh = recs.join(bought, ["user_id_ix", "product_id_ix"], "left_anti")
-    w = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), "product_id_ix")
-    top = fresh.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return top.join(uix, "user_id_ix").join(pix, "product_id_ix").select("user_id", "rank", "product_id", "score")
+    bought = ratings.where("bought").select(F.col("user_id_ix").alias("user"), F.col("product_id_ix").alias("product"))
+    top = best_matches(model.userFactors, model.itemFactors, bought, k)
+    named = top.join(uix, F.col("user") == F.col("user_id_ix")).join(pix, F.col("product") == F.col("product_id_ix"))
+    return named.select("user_id", "rank", "product_id", "score")

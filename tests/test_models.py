@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from basketlane import jobs
 from basketlane.operators import modeling
+from basketlane.operators.best_matches import best_matches
 from conftest import data_dir
 
 
@@ -30,3 +32,17 @@ def test_recommendations_are_new_known_products(spark):
     assert per_user.where((F.col("n") > 5) | (F.col("n") != F.col("d"))).count() == 0
     products = jobs.clean(spark, root, "products").select("product_id")
     assert recs.join(products, "product_id", "left_anti").count() == 0
+
+
+def test_best_matches_equal_scoring_every_pair(spark):
+    rng = np.random.default_rng(5)
+    users, products = rng.normal(size=(60, 8)).round(3), rng.normal(size=(900, 8)).round(3)
+    known = {(u, p) for u in range(60) for p in rng.integers(0, 900, 20).tolist()} | {(0, p) for p in range(897)}
+    table = lambda v: spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id int, features array<float>")
+    pairs = spark.createDataFrame([*known], "user int, product int")
+    found = {(r.user, r.rank): r.product for r in best_matches(table(users), table(products), pairs, 5).collect()}
+    expected = {}
+    for u, scores in enumerate(users @ products.T):
+        new = [p for p in np.argsort(-scores).tolist() if (u, p) not in known]
+        expected |= {(u, i): p for i, p in enumerate(new[:5], 1)}
+    assert found == expected
