@@ -63,7 +63,9 @@ def propensity_model(users: DataFrame, events: DataFrame, orders: DataFrame, hor
     latest = events.select(F.max("event_timestamp")).first()[0]
     snapshot = F.lit(latest).cast("timestamp_ntz") - F.make_dt_interval(F.lit(horizon_days))
     train = _features(users, events, orders, snapshot).join(_label(events, snapshot, horizon_days), "user_id", "left")
-    train = train.fillna({"label": 0.0})
+    # stored, as the scaler and the regression each read it
+    shared_dir(users.sparkSession)
+    train = train.fillna({"label": 0.0}).checkpoint()
     return propensity_pipeline().fit(train), train
 
 
@@ -80,7 +82,11 @@ def propensity_pipeline() -> Pipeline:
 
 def purchase_propensity(users: DataFrame, events: DataFrame, orders: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Per accepted user: the modelled chance of a purchase event in the next ``horizon_days``,
-    from behaviour up to the latest event."""
+    from behaviour up to the latest event. The few columns needed are stored once, for all the steps that read them."""
+    shared_dir(users.sparkSession)
+    users = users.select("user_id", "signup_date").checkpoint()
+    events = events.select("user_id", "event_type", "event_timestamp").checkpoint()
+    orders = orders.where("status = 'paid'").select("user_id", "order_date", "status", "total_amount").checkpoint()
     model, _ = propensity_model(users, events, orders, horizon_days)
     latest = events.select(F.max("event_timestamp")).first()[0]
     now = F.lit(latest).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1))

@@ -16,6 +16,7 @@ def test_propensity_ranks_held_out_users_better_than_chance(spark):
     root = data_dir("sf0.01")
     users, events, orders = (jobs.clean(spark, root, t) for t in ["users", "user_events", "shop_orders"])
     _, train = modeling.propensity_model(users, events, orders)
+    assert train.inputFiles() == []  # stored once, not derived from the raw tables by each step
     fit_part, held_out = train.randomSplit([0.7, 0.3], seed=11)
     model = modeling.propensity_pipeline().fit(fit_part)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(held_out))
