@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketlane.functions import rules as R
 from basketlane.operators import behaviour, feeds, intake, modeling, quality, revenue
 from basketlane.operators.validation import SPECS, accepted_raw, annotate
-from basketlane.plans.loads import validated_load, write_quarantine
+from basketlane.plans.loads import quarantine_all, validated_load, write_quarantine
 from basketlane.plans.refresh import daily_refresh, export_daily_revenue
 from basketlane.plans.store import TableStore
 from basketlane.sources.csv_exports import csv_tables, read_csv_exports
@@ -101,10 +101,17 @@ def test_quarantine_keeps_spaces_and_quotes_and_forgets_clean_files(spark, scrat
     spec = SPECS["users"]
     rejects = spark.createDataFrame(USERS, RAW_SCHEMAS["users"]).withColumn("validation_errors", F.lit("made up"))
     write_quarantine(rejects, spec, scratch_dir)
-    back = read_csv_exports(spark, f"{scratch_dir}/users/v000001/*/*.csv", "users")
+    back = read_csv_exports(spark, f"{scratch_dir}/users/v000001/*.csv", "users")
     assert {(r.user_id, r.email, r.full_name) for r in back.collect()} == {u[:3] for u in USERS}
     write_quarantine(rejects.where("user_id = 2"), spec, scratch_dir)
-    assert [f for f in os.listdir(f"{scratch_dir}/users/v000002") if f.startswith("file=")] == ["file=invalid_users_20240102_00.csv"]
+    assert [f for f in os.listdir(f"{scratch_dir}/users/v000002") if not f.startswith((".", "_"))] == ["invalid_users_20240102_00.csv"]
+
+
+def test_quarantined_rows_are_judged_once(spark, scratch_dir):
+    spark.createDataFrame(USERS, RAW_SCHEMAS["users"]).write.parquet(f"{scratch_dir}/users.parquet")
+    rows = quarantine_all({"users": spark.read.schema(RAW_SCHEMAS["users"]).parquet(f"{scratch_dir}/users.parquet")}, f"{scratch_dir}/q")
+    assert rows.inputFiles() == []  # the stored rejects, not the raw table again
+    assert [(r.table_name, r.load_seq, r.validation_errors) for r in rows.collect()] == [("users", 2, "Invalid email format")]
 
 
 def test_null_keys_stay_accepted(spark):
