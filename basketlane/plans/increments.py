@@ -13,6 +13,7 @@ many runs have left small folders, ``store.replace(name, store.read(name))`` mak
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from basketlane.operators.integrity import CHECK_VIOLATIONS_SQL, REFERENCES
 from basketlane.operators.validation import SPECS, accepted_raw_sql
-from basketlane.plans.refresh import with_reasons, without_parent
-from basketlane.plans.store import Change, TableStore
+from basketlane.plans.refresh import with_reason, without_parent
+from basketlane.plans.store import Change, TableStore, kept_tables
 from basketlane.tables import LOAD_ORDER, RAW_SCHEMAS
 
 STORED_NAME = dict(LOAD_ORDER)
@@ -55,23 +56,22 @@ def new_files(raw_tables: dict[str, DataFrame], store: TableStore, period: str)
     return found
 
 
-def _judged(fresh: DataFrame, raw_name: str, earlier: DataFrame) -> DataFrame:
+def _judged(fresh: DataFrame, raw_name: str, earlier: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """New rows with ``reason``, empty if accepted. A key belongs to the row that held it first, by day and load order."""
     fresh = fresh.withColumn("load_order", F.struct(export_day().alias("day"), "load_seq"))
     # only keys that come again matter: new keys are few, so the long history is filtered where it lies
     seen = {c: earlier.select(c).join(fresh.select(c), c, "left_semi") for c, _ in SPECS[raw_name].unique}
-    rows = with_reasons(fresh, raw_name, seen, "load_order")
-    return rows.withColumn("reason", F.array_join("reasons", "; ")).drop("reasons", "load_order")
+    return with_reason(fresh, raw_name, keep, seen, "load_order").drop("load_order")
 
 
 def load_files(raw_tables: dict[str, DataFrame], store: TableStore, files: dict[str, list[str]], period: date) -> None:
     """One run: reads ``files`` (raw table -> file names), in one commit of all tables."""
-    with store.change() as change:
+    with store.change() as change, kept_tables(store.spark, f"{store.root}/staging") as keep:
 
         def judge(raw_name: str) -> tuple[DataFrame, int, int]:
             table = f"read_{STORED_NAME[raw_name]}"
             fresh = raw_tables[raw_name].where(F.col("src_file").isin(files[raw_name]))
-            judged = change.append(table, _judged(fresh, raw_name, change.read(table)))
+            judged = change.append(table, _judged(fresh, raw_name, change.read(table), keep))
             rows, rejected = judged.agg(F.count(F.lit(1)), F.count_if(F.col("reason") != "")).first()
             return judged.where("reason = ''").drop("reason"), rows, rejected
 
@@ -88,14 +88,14 @@ def load_files(raw_tables: dict[str, DataFrame], store: TableStore, files: dict[
                 stored, waiting = read - rejected, 0
                 change.append(stored_name, accepted.select(*SPECS[raw_name].typed()))
             else:
-                stored, waiting = _store_ready(change, raw_name, accepted)
+                stored, waiting = _store_ready(change, raw_name, accepted, keep)
             if stored:
                 grown.add(raw_name)
             report.append((period, stored_name, read, rejected, stored, waiting))
         change.append("load_runs", store.spark.createDataFrame(report, RUNS_SCHEMA).coalesce(1))
 
 
-def _store_ready(change: Change, raw_name: str, accepted: DataFrame | None) -> tuple[int, int]:
+def _store_ready(change: Change, raw_name: str, accepted: DataFrame | None, keep: Callable[[DataFrame], DataFrame]) -> tuple[int, int]:
     """Stores those of the accepted and the waiting rows whose parents are stored; the others wait.
 
     Returns how many rows were stored and how many wait.
@@ -104,7 +104,7 @@ def _store_ready(change: Change, raw_name: str, accepted: DataFrame | None) -> t
     ready = change.read(waiting_name)
     columns = ready.columns
     ready = ready if accepted is None else ready.unionByName(accepted)
-    placed = without_parent(ready, raw_name, change).withColumn("waits", F.size("orphan") > 0).persist()
+    placed = without_parent(ready, raw_name, change, keep).withColumn("waits", F.col("orphan") != "").persist()
     try:
         stored, waiting = placed.agg(F.count_if(~F.col("waits")), F.count_if("waits")).first()
         if stored:

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from basketlane.functions import keys
 from basketlane.operators import behaviour, orders
 from basketlane.operators import validation as V
 from basketlane.tables import RAW_SCHEMAS
@@ -110,3 +111,11 @@ def test_status_history_is_the_same_for_any_block_size(spark, no_broadcast):
     changes = [s for s, before in zip(hot, [None, *hot], strict=False) if s != before]
     assert [r.status for r in whole if r.order_id == 7] == changes
     assert [r.version for r in whole if r.is_current and r.order_id == 7] == [len(changes)]
+
+
+def test_listed_keys_flag_the_same_repeats(spark):
+    rows = [("a", 1), ("a", 2), ("a", None), ("b", 3), ("b", 3), ("c", None), (None, 4), (None, 5), ("d", 6)]
+    df = spark.createDataFrame(rows, "k string, load_seq long")
+    listed = keys.flag_held_again(df, keys.held_again(df, "k"), "k", "again")
+    assert sorted(map(str, listed.collect())) == sorted(map(str, keys.flag_repeats(df, "k", "again").collect()))
+    assert listed.where("again").count() == 3

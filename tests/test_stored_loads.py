@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketlane import jobs
 from basketlane.operators import intake, reports
 from basketlane.plans import feed_runs, intake_runs, loads, refresh
-from basketlane.plans.store import Change, TableStore
+from basketlane.plans.store import Change, TableStore, kept_tables
 from basketlane.streaming import streams
 from basketlane.tables import LOAD_ORDER, RAW_SCHEMAS
 from conftest import canon, data_dir, duck
@@ -94,6 +94,20 @@ def test_stopped_refresh_leaves_all_old_tables(spark, scratch_dir, monkeypatch,
     assert rows() == after
 
 
+def test_good_rows_are_judged_where_they_lie(spark, scratch_dir):
+    raw = {}
+    for name, df in small_shop(spark).items():
+        df.write.parquet(f"{scratch_dir}/{name}")
+        raw[name] = spark.read.parquet(f"{scratch_dir}/{name}")
+    store = refresh.refresh_storable(spark, raw, f"{scratch_dir}/out")
+    with kept_tables(spark, f"{scratch_dir}/kept") as keep:
+        for name in ("users", "shop_orders", "order_items", "user_events"):
+            rows = refresh.without_parent(refresh.with_reason(raw[name], name, keep), name, Change(store), keep, raw[name])
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    assert os.listdir(f"{scratch_dir}/kept") == []
+
+
 def test_pinned_store_keeps_its_state_and_late_commits_fail(spark, scratch_dir):
     store = TableStore(spark, scratch_dir, {"t": "n int"})
     one = spark.createDataFrame([(1,)], "n int")
