@@ -52,7 +52,7 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.
 
 
 def _power(name: str, base: int, n: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < n:
+    if name not in _powers or len(_powers[name]) < n:
         steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
         steps[0] = 1
         _powers[name] = np.multiply.accumulate(steps)
