@@ -101,3 +101,17 @@ def test_interrupted_run_is_finished_by_the_next(spark, scratch_dir, monkeypatch
 def test_no_export_files_make_no_run(spark, scratch_dir):
     tables = {raw: df.where(F.lit(False)) for raw, df in exports(spark).items()}
     assert increments.incremental_load(spark, tables, scratch_dir).count() == 0
+
+
+def test_new_files_are_judged_once_for_all_runs(spark, scratch_dir, monkeypatch):
+    judged, real = [], increments.with_reason
+    monkeypatch.setattr(increments, "with_reason", lambda raw, table, *args: judged.append(table) or real(raw, table, *args))
+    assert increments.incremental_load(spark, exports(spark), scratch_dir).count() == 15
+    assert sorted(judged) == sorted(raw for raw, _ in LOAD_ORDER)
+
+
+def test_later_calls_know_the_keys_of_earlier_ones(spark, scratch_dir):
+    increments.incremental_load(spark, exports(spark, ("0", "20240331")), f"{scratch_dir}/twice")
+    increments.incremental_load(spark, exports(spark), f"{scratch_dir}/twice")
+    increments.incremental_load(spark, exports(spark), f"{scratch_dir}/once")
+    assert stored_rows(spark, f"{scratch_dir}/twice") == stored_rows(spark, f"{scratch_dir}/once")
